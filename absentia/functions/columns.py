@@ -68,7 +68,7 @@ def parse_long_date(c) -> Column:
         F.lpad(month.cast("string"), 2, "0"),
         F.lpad(F.regexp_extract(text, pattern, 2), 2, "0"),
     )
-    return F.when(text.rlike(pattern) & (month > 0), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(pattern) & (month > 0), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def start_timestamp(date_text, time_text) -> Column:
