@@ -73,12 +73,14 @@ def _player_season_window():
     return Window.partitionBy("player_key", "season").orderBy("match_date", "match_id", "player_id", "player_team")
 
 
-def absences(apps: DataFrame, since: str = DEFAULT_SINCE, count: str = "inclusive", on_error: str = "fail") -> DataFrame:
+def absences(apps: DataFrame, since: str = DEFAULT_SINCE, count: str = "inclusive", on_error: str = "fail",
+             extra: list[str] | None = None) -> DataFrame:
     """Returns after skipped rounds, one row per return match.
 
     Columns: ``player_full_name, player_team, last_match_date_before_injury,
     return_date, days_between_matches, rounds_missed, return_round, season``
-    plus ``player_key``.  ``count`` chooses the rounds-missed convention (see
+    plus ``player_key`` and any ``extra`` columns of the return appearance.
+    ``count`` chooses the rounds-missed convention (see
     ``functions.rounds_missed``).
     """
     if "player_key" not in apps.columns:
@@ -102,6 +104,7 @@ def absences(apps: DataFrame, since: str = DEFAULT_SINCE, count: str = "inclusiv
         F.col("round_ordinal").alias("return_round"),
         F.col("season").cast("int").alias("season"),
         "player_key",
+        *(extra or []),
     )
 
 
