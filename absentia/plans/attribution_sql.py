@@ -42,12 +42,14 @@ epi AS (
 _APPEARANCES = """
 feed AS (
   SELECT CAST(match_id AS VARCHAR) AS match_id, CAST(player_id AS VARCHAR) AS player_id, match_date,
-         match_round, player_first_name, player_last_name, player_team
+         match_round, player_first_name, player_last_name, player_team, competition, venue_name,
+         CAST(time_on_ground_percentage AS DOUBLE) AS time_on_ground_percentage
   FROM season_feed
 ),
 apps AS (
   SELECT l.match_id, l.player_id, CAST(l.match_date AS DATE) AS match_date, l.match_round,
-         l.player_first_name, l.player_last_name, l.player_team
+         l.player_first_name, l.player_last_name, l.player_team, l.competition, l.venue_name,
+         TRY_CAST(l.time_on_ground_percentage AS DOUBLE) AS time_on_ground_percentage
   FROM match_stats_raw l
   WHERE NOT EXISTS (SELECT 1 FROM feed f WHERE f.match_id = l.match_id AND f.player_id = l.player_id)
   UNION ALL
@@ -86,7 +88,7 @@ absn AS (
          CAST(date_diff('day', prev_date, match_date) AS INTEGER) AS days_between_matches,
          CAST(round_ordinal - prev_round + 1 AS INTEGER) AS rounds_missed,
          CAST(round_ordinal - prev_round - 1 AS INTEGER) AS rounds_skipped,
-         CAST(round_ordinal AS INTEGER) AS return_round, season
+         CAST(round_ordinal AS INTEGER) AS return_round, season, competition
   FROM lagged_apps
   WHERE round_ordinal > prev_round + 1
 )"""
@@ -95,7 +97,7 @@ _PAIRS = """
 pairs AS (
   SELECT e.player, a.player_team, a.return_date, a.last_match_date_before_injury, a.return_round,
          a.days_between_matches, a.rounds_missed, e.injury_group, e.injury, e.min_updated_date, e.max_updated_date,
-         a.pk
+         a.pk, e.ik
   FROM absn a JOIN epi e
     ON a.pk = e.pk AND a.last_match_date_before_injury < e.min_updated_date AND a.return_date > e.max_updated_date
 )"""

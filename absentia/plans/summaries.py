@@ -219,9 +219,11 @@ def _rate_by(spark: SparkSession, tables_dir: str, factor, name: str, source: li
                                name).distinct()
     absent = att.explained_ids().join(last_match, ["player_key", "last_match_date_before_injury"])
     absences = absent.groupBy(name).agg(F.count_distinct(*ABSENCE_ID).alias("absences"))
-    joined = appearances.join(absences, name, "left")
-    n = F.coalesce("absences", F.lit(0)).cast("long")
-    return joined.select(name, "appearances", n.alias("absences"), (n / F.col("appearances")).alias("rate"))
+    # NULL is a factor value of its own, so the join is null-safe.
+    joined = appearances.join(absences, appearances[name].eqNullSafe(absences[name]), "left")
+    n = F.coalesce(absences["absences"], F.lit(0)).cast("long")
+    return joined.select(appearances[name], "appearances", n.alias("absences"),
+                         (n / F.col("appearances")).alias("rate"))
 
 
 def injury_rate_by_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
