@@ -19,7 +19,7 @@ from absentia.operators.containment import ATTRIBUTION_COLUMNS
 from absentia.schemas import PAGE_REPORT_SCHEMA, REPORT_SCHEMA
 from absentia.session import run_dir
 from absentia.sources.sinks import append_table, conform, replace_table
-from absentia.sources.tables import archive_time, is_archived, live_url
+from absentia.sources.tables import archive_time, is_archived, live_url, spread
 
 PAGE_KEEP = ["page_id", "url", "captured_at"]
 REPORT_COLUMNS = [f.name for f in REPORT_SCHEMA.fields]
@@ -47,7 +47,7 @@ class Extraction:
 
 def parse_pages(pages: DataFrame, path: str) -> None:
     """Parse every capture once and store ``page_id, url, captured_at, tables``."""
-    ht.with_tables(pages.select(*PAGE_KEEP, "html"), keep=PAGE_KEEP).write.mode("errorifexists").parquet(path)
+    ht.with_tables(spread(pages.select(*PAGE_KEEP, "html")), keep=PAGE_KEEP).write.mode("errorifexists").parquet(path)
 
 
 def extract(spark: SparkSession, pages: DataFrame, folder: str) -> Extraction:

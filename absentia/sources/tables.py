@@ -78,3 +78,18 @@ def read_seasons(spark: SparkSession, path: str, competition: str | None, start:
     if competition is not None:
         cond = cond & (F.col(competition_col) == F.lit(competition))
     return df.where(cond)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan yields fewer.
+
+    A table stored as one large row group scans as a single task; before
+    CPU-heavy per-row work (casting every column, parsing HTML) such a scan is
+    spread across the cores.  A scan that already has enough partitions, as
+    any large table does, is returned unchanged, so no shuffle is added there.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
