@@ -102,7 +102,9 @@ def match_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def appearance_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive rounds played per player and post-cutoff season."""
-    apps = common.absence_input(spark, tables_dir).dropDuplicates(["player_key", "match_id"])
+    rows = common.absence_input(spark, tables_dir)
+    apps = rows.groupBy("player_key", "match_id").agg(
+        *[F.min(c).alias(c) for c in rows.columns if c not in ("player_key", "match_id")])
     streaks = ab.appearance_streaks(apps)
     return streaks.select("player_full_name", F.col("season").cast("int"), "first_round", "last_round",
                           "first_date", "last_date", "matches")
