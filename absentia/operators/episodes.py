@@ -9,9 +9,8 @@ is the date range of its reports.
 Identity is the name key (case and trailing spaces ignored) of player and
 injury; output shows the smallest original spelling.
 
-Scale notes: exact repeats and re-scrapes of one report collapse in a partial
-(map-side) aggregate before anything is shuffled; the two windows share one
-exchange on the name keys, and the final grouping reuses it.
+Scale notes: the two windows share one exchange on the name keys, and the
+final grouping reuses it, so building episodes shuffles the reports once.
 """
 
 from __future__ import annotations
@@ -77,14 +76,15 @@ def episodes(reports: DataFrame, gap_days: int = 14, player: str = "player", inj
     """Collapse filtered reports into episodes.
 
     Output: ``injury_group INT, player, injury, min_updated_date, max_updated_date``
-    plus the two key columns.  Reports that share keys, upload time and date
-    are interchangeable for every result here, so they are collapsed first.
+    plus the two key columns.  Both windows and the final grouping share one
+    exchange on the two keys; repeated reports tie in every ordering and
+    change no result, so they are not removed first (that would cost a
+    second shuffle to save about one row in a hundred).
     """
-    keyed = with_report_keys(reports, player, injury)
-    collapsed = keyed.groupBy(PLAYER_KEY, INJURY_KEY, "upload_timestamp", "updated_date").agg(
-        F.min(player).alias("player"), F.min(injury).alias("injury")
-    )
-    labelled = label_reports(collapsed, gap_days)
+    keyed = with_report_keys(reports, player, injury).select(
+        PLAYER_KEY, INJURY_KEY, "upload_timestamp", "updated_date",
+        F.col(player).alias("player"), F.col(injury).alias("injury"))
+    labelled = label_reports(keyed, gap_days)
     return labelled.groupBy(PLAYER_KEY, INJURY_KEY, "injury_group").agg(
         F.min("player").alias("player"),
         F.min("injury").alias("injury"),
