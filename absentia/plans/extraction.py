@@ -133,12 +133,12 @@ def page_capture_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def html_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every table row of every stored page with its td texts."""
-    pages = common.pages(spark, tables_dir).select("page_id", "html")
+    pages = spread(common.pages(spark, tables_dir).select("page_id", "html"))
     return ht.table_rows(pages, keep=["page_id"])
 
 
 def _parsed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = common.pages(spark, tables_dir).select(*PAGE_KEEP, "html")
+    pages = spread(common.pages(spark, tables_dir).select(*PAGE_KEEP, "html"))
     return ht.with_tables(pages, keep=PAGE_KEEP)
 
 
@@ -160,7 +160,7 @@ def report_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five backfill rows in capture, page and row order."""
     pages = common.pages(spark, tables_dir)
-    parsed = ht.with_tables(pages.where(is_archived("url")).select(*PAGE_KEEP, "html"), keep=PAGE_KEEP)
+    parsed = ht.with_tables(spread(pages.where(is_archived("url")).select(*PAGE_KEEP, "html")), keep=PAGE_KEEP)
     rows = ht.report_rows(parsed, ["page_id", "captured_at"], stamp=F.col("captured_at"))
     top = rows.orderBy("captured_at", "page_id", "index").limit(5)
     return conform(top.select(*PAGE_REPORT_COLUMNS), PAGE_REPORT_SCHEMA)
