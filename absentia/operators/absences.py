@@ -87,7 +87,9 @@ def absences(apps: DataFrame, since: str = DEFAULT_SINCE, count: str = "inclusiv
         apps = apps.withColumn("player_key", name_key("player_full_name"))
     if "player_id" not in apps.columns:
         apps = apps.withColumn("player_id", F.lit(None).cast("string"))
-    ordered = round_ordinals(apps, since, on_error)
+    # Exact copies of an appearance never open or change a return, so they are
+    # dropped in a partial (map-side) aggregate before the window's shuffle.
+    ordered = round_ordinals(apps, since, on_error).dropDuplicates()
     w = _player_season_window()
     flagged = ordered.withColumns({
         "prev_round": F.lag("round_ordinal").over(w),
@@ -108,12 +110,38 @@ def absences(apps: DataFrame, since: str = DEFAULT_SINCE, count: str = "inclusiv
     )
 
 
+COPIES = "__copies"
+
+
+def collapse_copies(df: DataFrame) -> DataFrame:
+    """Exact copies of a row collapsed to one row with their count, in a partial (map-side) aggregate."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def expand_copies(df: DataFrame, follow: dict) -> DataFrame:
+    """Undo ``collapse_copies``: the first copy keeps its values, later copies take ``follow`` (name -> Column).
+
+    Copies are adjacent in any order of their own columns, so each later copy's
+    predecessor is its twin.
+    """
+    out = df.select("*", F.posexplode(F.array_repeat(F.lit(0), F.col(COPIES).cast("int"))).alias("__copy", "__x"))
+    first = F.col("__copy") == 0
+    out = out.withColumns({name: F.when(first, F.col(name)).otherwise(value) for name, value in follow.items()})
+    return out.drop(COPIES, "__copy", "__x")
+
+
 def previous_match(apps: DataFrame) -> DataFrame:
-    """Every appearance with the player's previous match date over all history and the day gap."""
+    """Every appearance with the player's previous match date over all history and the day gap.
+
+    The window runs over distinct appearances (copies collapsed first), so a
+    row repeated many times cannot pile up in one task.
+    """
     if "player_key" not in apps.columns:
         apps = apps.withColumn("player_key", name_key("player_full_name"))
+    distinct = collapse_copies(apps)
     w = Window.partitionBy("player_key").orderBy("match_date", "match_id", "player_id")
-    prev = apps.withColumn("prev_match_date", F.lag("match_date").over(w))
+    prev = distinct.withColumn("prev_match_date", F.lag("match_date").over(w))
+    prev = expand_copies(prev, {"prev_match_date": F.col("match_date")})
     return prev.withColumn("days_between", F.datediff("match_date", "prev_match_date"))
 
 
@@ -124,8 +152,10 @@ def previous_season(apps: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:
     recent = apps.where(F.col("match_date") >= F.lit(dt.date.fromisoformat(since))).withColumn(
         "season", season_of_date("match_date")
     )
+    distinct = collapse_copies(recent)
     w = Window.partitionBy("player_key").orderBy("match_date", "match_id", "player_id")
-    return recent.withColumn("prev_season", F.lag("season").over(w))
+    prev = distinct.withColumn("prev_season", F.lag("season").over(w))
+    return expand_copies(prev, {"prev_season": F.col("season")})
 
 
 def appearance_streaks(apps: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:

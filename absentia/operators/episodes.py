@@ -9,8 +9,9 @@ is the date range of its reports.
 Identity is the name key (case and trailing spaces ignored) of player and
 injury; output shows the smallest original spelling.
 
-Scale notes: the two windows share one exchange on the name keys, and the
-final grouping reuses it, so building episodes shuffles the reports once.
+Scale notes: copies of a report collapse in a partial (map-side) aggregate
+before the first shuffle; the two windows then share one exchange on the
+name keys, and the final grouping reuses it.
 """
 
 from __future__ import annotations
@@ -53,39 +54,58 @@ def _group_window():
     )
 
 
-def label_reports(reports: DataFrame, gap_days: int = 14) -> DataFrame:
-    """Per-report labels: previous and next date in upload order, day gap, flag and episode number.
-
-    Input must already be filtered (see ``injury_only``) and carry the key
-    columns (see ``with_report_keys``).  One output row per input row.
-    """
+def flag_reports(reports: DataFrame, gap_days: int = 14) -> DataFrame:
+    """Previous and next report date and upload in upload order, the day gap and the new-episode flag."""
     w_up = _upload_window()
     labelled = reports.withColumns({
         "prev_updated_date": F.lag("updated_date").over(w_up),
         "next_updated_date": F.lead("updated_date").over(w_up),
         "prev_upload": F.lag("upload_timestamp").over(w_up),
     })
-    labelled = labelled.withColumns({
+    return labelled.withColumns({
         "days_since_previous": F.datediff("updated_date", "prev_updated_date"),
         "new_episode_flag": new_episode_flag("prev_updated_date", "updated_date", gap_days),
     })
-    return labelled.withColumn("injury_group", F.sum("new_episode_flag").over(_group_window()).cast("int"))
+
+
+def number_episodes(flagged: DataFrame) -> DataFrame:
+    """``injury_group``: running sum of flags in report-date order, flag-1 rows first on ties."""
+    return flagged.withColumn("injury_group", F.sum("new_episode_flag").over(_group_window()).cast("int"))
+
+
+def label_reports(reports: DataFrame, gap_days: int = 14) -> DataFrame:
+    """Per-report labels: previous and next date in upload order, day gap, flag and episode number.
+
+    Input must already be filtered (see ``injury_only``) and carry the key
+    columns (see ``with_report_keys``).  One output row per input row.
+    """
+    return number_episodes(flag_reports(reports, gap_days))
 
 
 def episodes(reports: DataFrame, gap_days: int = 14, player: str = "player", injury: str = "injury") -> DataFrame:
     """Collapse filtered reports into episodes.
 
     Output: ``injury_group INT, player, injury, min_updated_date, max_updated_date``
-    plus the two key columns.  Both windows and the final grouping share one
-    exchange on the two keys; repeated reports tie in every ordering and
-    change no result, so they are not removed first (that would cost a
-    second shuffle to save about one row in a hundred).
+    plus the two key columns.
+
+    Reports sharing keys, upload time and date are collapsed first in a
+    partial (map-side) aggregate that counts them, so a key repeated by many
+    copies cannot pile up in one task: window partitions are bounded by the
+    number of uploads.  The collapse is exact: in upload order the first
+    copy takes the previous report's date, and every further copy follows its
+    twin (gap 0, flag 0); in report-date order those flag-0 copies sort after
+    the date's flag-1 reports, so they are kept as a second row before the
+    episodes are numbered.
     """
-    keyed = with_report_keys(reports, player, injury).select(
-        PLAYER_KEY, INJURY_KEY, "upload_timestamp", "updated_date",
-        F.col(player).alias("player"), F.col(injury).alias("injury"))
-    labelled = label_reports(keyed, gap_days)
-    return labelled.groupBy(PLAYER_KEY, INJURY_KEY, "injury_group").agg(
+    keyed = with_report_keys(reports, player, injury).groupBy(
+        PLAYER_KEY, INJURY_KEY, "upload_timestamp", "updated_date").agg(
+        F.min(player).alias("player"), F.min(injury).alias("injury"), F.count(F.lit(1)).alias("__copies"))
+    flagged = flag_reports(keyed, gap_days)
+    parts = F.when(F.col("__copies") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    split = flagged.withColumn("__part", F.explode(parts)).withColumn(
+        "new_episode_flag", F.when(F.col("__part") == 0, F.col("new_episode_flag")).otherwise(F.lit(0)))
+    numbered = number_episodes(split)
+    return numbered.groupBy(PLAYER_KEY, INJURY_KEY, "injury_group").agg(
         F.min("player").alias("player"),
         F.min("injury").alias("injury"),
         F.min("updated_date").alias("min_updated_date"),

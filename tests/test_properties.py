@@ -133,3 +133,26 @@ def test_pages_are_parsed_once(spark, sf_small):
                X.ht.report_rows(X.ht.with_tables(pages, keep=["page_id", "captured_at"]), ["page_id"],
                                 stamp=F.lit(None).cast("timestamp"))):
         assert _plan(df).count("ArrowEvalPython") == 1
+
+
+def test_collapsed_copies_number_like_the_reference(spark):
+    # Made-up reports: a copied report, a late upload of an older report, and a
+    # second report opening an episode on the copied report's date.
+    from absentia.plans.attribution_sql import INJURY_EPISODES_SQL
+    from tests.helpers import assert_same
+
+    t = [dt.datetime(2023, 3, d, 9, 0, tzinfo=dt.timezone.utc) for d in (2, 22, 23, 24, 25)]
+    rows = [
+        (0, "Ann Lee", "Knee", "TBC", day(59), t[0]),
+        (0, "Ann Lee", "Knee", "TBC", day(79), t[1]),
+        (0, "Ann Lee", "Knee", "TBC", day(79), t[1]),
+        (1, "Ann Lee", "Knee", "TBC", day(59), t[2]),
+        (0, "Ann Lee", "Knee ", "2 weeks", day(79), t[3]),
+        (0, "Ann Lee", "Knee", "TBC", day(80), t[4]),
+        (0, "Ann Lee", "Knee", "TBC", day(80), t[4]),
+        (0, "Bo Diaz", None, "TBC", day(80), t[4]),
+    ]
+    folder = tempfile.mkdtemp(prefix="copies-", dir="/tmp")
+    spark.createDataFrame(rows, REPORT_SCHEMA).write.parquet(f"{folder}/injury_reports.parquet")
+    reports = spark.read.parquet(f"{folder}/injury_reports.parquet")
+    assert_same(ep.injury_episodes(reports).select(*ep.EPISODE_COLUMNS), INJURY_EPISODES_SQL, folder)
