@@ -58,7 +58,8 @@ SELECT match_id, player_id, sum(n) AS copies, count(*) AS distinct_versions FROM
 
 PAGE_CAPTURE_SCAN_SQL = r"""
 SELECT page_id, url, captured_at,
-       try_strptime(regexp_extract(url, '^https://archive\.example\.org/web/([0-9]{14})/', 1), '%Y%m%d%H%M%S'),
+       timezone('UTC', try_strptime(regexp_extract(url, '^https://archive\.example\.org/web/([0-9]{14})/', 1),
+                                    '%Y%m%d%H%M%S')),
        contains(lower(html), '<table')
 FROM injury_pages"""
 
