@@ -113,6 +113,37 @@ def episodes(reports: DataFrame, gap_days: int = 14, player: str = "player", inj
     )
 
 
+def label_reports_collapsed(reports: DataFrame, gap_days: int = 14) -> DataFrame:
+    """``label_reports`` with exact copies collapsed map-side first; same rows and labels.
+
+    Each distinct row is labelled once with its copy count.  Its first copy
+    keeps the labels; the later copies follow their twin in upload order
+    (previous date and upload are the twin's, gap 0, flag 0, numbered among
+    the date's flag-0 rows), and only the last copy sees the next report.
+    """
+    columns = reports.columns
+    counted = reports.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    flagged = flag_reports(counted, gap_days)
+    parts = F.when(F.col("__copies") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    split = flagged.withColumn("__part", F.explode(parts))
+    later = F.col("__part") == 1
+    split = split.withColumns({
+        "next_updated_date": F.when(later | (F.col("__copies") == 1), F.col("next_updated_date"))
+        .otherwise(F.col("updated_date")),
+        "prev_updated_date": F.when(later, F.col("updated_date")).otherwise(F.col("prev_updated_date")),
+        "prev_upload": F.when(later, F.col("upload_timestamp")).otherwise(F.col("prev_upload")),
+        "days_since_previous": F.when(later, F.lit(0)).otherwise(F.col("days_since_previous")),
+        "new_episode_flag": F.when(later, F.lit(0)).otherwise(F.col("new_episode_flag")),
+    })
+    numbered = number_episodes(split)
+    # The second part stands for copies 2..n: repeat it n - 1 times; only the last sees the next report.
+    repeat = F.when(later, F.col("__copies") - 1).otherwise(F.lit(1)).cast("int")
+    out = numbered.select("*", F.posexplode(F.array_repeat(F.lit(0), repeat)).alias("__i", "__x"))
+    last = ~later | (F.col("__i") == F.col("__copies") - 2)
+    out = out.withColumn("next_updated_date", F.when(last, F.col("next_updated_date")).otherwise(F.col("updated_date")))
+    return out.drop("__copies", "__part", "__i", "__x")
+
+
 EPISODE_COLUMNS = ["injury_group", "player", "injury", "min_updated_date", "max_updated_date"]
 
 

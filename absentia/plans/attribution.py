@@ -122,7 +122,7 @@ def unknown_round_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _labelled_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = ep.with_report_keys(ep.injury_only(common.reports(spark, tables_dir)))
-    return ep.label_reports(reports)
+    return ep.label_reports_collapsed(reports)
 
 
 def next_report_date(spark: SparkSession, tables_dir: str) -> DataFrame:
