@@ -139,7 +139,7 @@ def length_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per attribution pair: injury text, first listed return estimate, prior episodes, label."""
     att = build(spark, tables_dir)
     reports = ep.with_report_keys(ep.injury_only(common.reports(spark, tables_dir)))
-    labelled = ep.label_reports(reports)
+    labelled = ep.label_reports_collapsed(reports)
     first = labelled.groupBy(ep.PLAYER_KEY, ep.INJURY_KEY, "injury_group").agg(
         F.min_by("estimated_return_time", F.struct("updated_date", "upload_timestamp")).alias("first_estimate"))
     pairs = att.pairs.join(first, ["player_key", "injury_key", "injury_group"], "left")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from absentia.functions.columns import name_key
 from absentia.operators import absences as ab
 from absentia.operators import episodes as ep
-from absentia.operators.containment import ATTRIBUTION_COLUMNS, attribute, overlap_self_join
+from absentia.operators.containment import attribute, overlap_self_join
 from absentia.plans import common
 
 ABSENCE_ID = ["player_key", "last_match_date_before_injury", "return_date"]
