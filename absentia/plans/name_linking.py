@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from absentia.operators import absences as ab
+from absentia.operators import episodes as ep
+from absentia.operators.containment import ATTRIBUTION_COLUMNS, attribute
 from absentia.plans import common
 from absentia.session import shared_dir
 
@@ -126,3 +128,24 @@ def player_name_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every report name with its linked statistics player id, candidates and component."""
     apps = common.merged_appearances(spark, tables_dir, ["player_id"], ab.DEFAULT_SINCE)
     return link_names(spark, common.reports(spark, tables_dir), apps)
+
+
+def attribution_by_player_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribution with statistics player ids as identity instead of names.
+
+    Absences are found per player id; each episode is mapped to the single
+    player id its report name links to (names linking to no id or to several
+    are left out, as they cannot be placed).  Namesakes therefore no longer
+    share absences, and spelling variants of a name still pair.  Columns: the
+    eleven attribution columns plus ``player_id``.
+    """
+    reports = common.reports(spark, tables_dir)
+    apps = common.absence_input(spark, tables_dir)
+    recent = apps.where(F.col("match_date") >= F.lit(ab.DEFAULT_SINCE).cast("date"))
+    links = link_names(spark, reports, recent).where(F.col("player_id").isNotNull()).select(
+        F.lower(F.rtrim("player")).alias(ep.PLAYER_KEY), F.col("player_id").alias("linked_id"))
+    episodes = ep.injury_episodes(reports).join(links, ep.PLAYER_KEY).drop(ep.PLAYER_KEY).withColumnRenamed(
+        "linked_id", ep.PLAYER_KEY)
+    by_id = apps.withColumn(ep.PLAYER_KEY, F.col("player_id"))
+    pairs = attribute(ab.absences(by_id), episodes)
+    return pairs.select(*ATTRIBUTION_COLUMNS, F.col(ep.PLAYER_KEY).alias("player_id"))

@@ -57,3 +57,36 @@ def test_components_match_union_find(spark):
     assert got == want
     mins = comp.select("component", F.array_min("nodes").alias("m")).collect()
     assert all(r["component"] == r["m"] for r in mins)
+
+
+def test_attribution_by_player_id(spark):
+    # Made-up tables: a player whose report drops an accent, and two namesakes.
+    import datetime as dt
+    import tempfile
+
+    from absentia.plans import attribution, name_linking
+
+    folder = tempfile.mkdtemp(prefix="link-", dir="/tmp")
+    landed = [
+        ("1", "1", "2023-03-18", "1", "Zoë", "Ng", "North"), ("2", "1", "2023-04-08", "4", "Zoë", "Ng", "North"),
+        ("1", "2", "2023-03-18", "1", "Sam", "Lee", "East"), ("3", "2", "2023-03-25", "2", "Sam", "Lee", "East"),
+        ("1", "3", "2023-03-18", "1", "Sam", "Lee", "West"), ("2", "3", "2023-04-08", "4", "Sam", "Lee", "West"),
+    ]
+    spark.createDataFrame(landed, "match_id string, player_id string, match_date string, match_round string, "
+                                  "player_first_name string, player_last_name string, player_team string") \
+        .write.parquet(f"{folder}/match_stats_raw.parquet")
+    spark.createDataFrame([(9, 9, dt.date(2022, 5, 1), "1", "Old", "Timer", "South")],
+                          "match_id long, player_id long, match_date date, match_round string, "
+                          "player_first_name string, player_last_name string, player_team string") \
+        .write.parquet(f"{folder}/season_feed.parquet")
+    t = dt.datetime(2023, 3, 26, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([(0, "Zoe Ng", "Knee", "TBC", dt.date(2023, 3, 25), t),
+                           (1, "Sam Lee", "Ankle", "TBC", dt.date(2023, 3, 25), t)],
+                          "index long, player string, injury string, estimated_return_time string, "
+                          "updated_date date, upload_timestamp timestamp") \
+        .write.parquet(f"{folder}/injury_reports.parquet")
+    by_id = [(r["player"], r["injury"], r["player_id"]) for r in
+             name_linking.attribution_by_player_id(spark, folder).collect()]
+    by_name = attribution.attribution_pairs(spark, folder).count()
+    assert by_id == [("Zoe Ng", "Knee", "1")]
+    assert by_name == 0
