@@ -43,13 +43,13 @@ _APPEARANCES = """
 feed AS (
   SELECT CAST(match_id AS VARCHAR) AS match_id, CAST(player_id AS VARCHAR) AS player_id, match_date,
          match_round, player_first_name, player_last_name, player_team, competition, venue_name,
-         CAST(time_on_ground_percentage AS DOUBLE) AS time_on_ground_percentage
+         CAST(time_on_ground_percentage AS DOUBLE) AS time_on_ground_percentage, player_position
   FROM season_feed
 ),
 apps AS (
   SELECT l.match_id, l.player_id, CAST(l.match_date AS DATE) AS match_date, l.match_round,
          l.player_first_name, l.player_last_name, l.player_team, l.competition, l.venue_name,
-         TRY_CAST(l.time_on_ground_percentage AS DOUBLE) AS time_on_ground_percentage
+         TRY_CAST(l.time_on_ground_percentage AS DOUBLE) AS time_on_ground_percentage, l.player_position
   FROM match_stats_raw l
   WHERE NOT EXISTS (SELECT 1 FROM feed f WHERE f.match_id = l.match_id AND f.player_id = l.player_id)
   UNION ALL

@@ -190,3 +190,42 @@ SELECT CAST(date_trunc('week', updated_date) AS DATE) AS week_start,
        count(DISTINCT lower(rtrim(player))) FILTER (WHERE lower(rtrim(injury)) = 'suspension') AS suspended,
        count(*) AS reports
 FROM injury_reports GROUP BY ALL"""
+
+INJURY_FACTOR_IMPORTANCE_SQL = f"""{_ALL},
+one AS (
+  SELECT match_id, player_id, min(pk) AS pk, min(match_date) AS d, min(venue_name) AS venue_name,
+         min(CAST(floor(time_on_ground_percentage / 10) * 10 AS INTEGER)) AS time_on_ground_band,
+         min(player_position) AS player_position
+  FROM keyed WHERE match_date >= DATE '2023-01-01' GROUP BY match_id, player_id
+),
+labelled AS (
+  SELECT o.*,
+         least((SELECT count(*) FROM epi e WHERE e.pk = o.pk AND e.max_updated_date < o.d), 3) AS prior_episodes,
+         EXISTS (SELECT 1 FROM pairs p WHERE p.pk = o.pk AND p.last_match_date_before_injury = o.d) AS positive
+  FROM one o
+),
+long AS (
+  SELECT 'venue_name' AS factor, venue_name AS value, positive FROM labelled
+  UNION ALL SELECT 'time_on_ground_band', CAST(time_on_ground_band AS VARCHAR), positive FROM labelled
+  UNION ALL SELECT 'player_position', player_position, positive FROM labelled
+  UNION ALL SELECT 'prior_episodes', CAST(prior_episodes AS VARCHAR), positive FROM labelled
+),
+counts AS (SELECT factor, value, count(*) AS n, count(*) FILTER (WHERE positive) AS pos FROM long GROUP BY ALL),
+h AS (
+  SELECT factor, n, pos, CAST(pos AS DOUBLE) / n AS p FROM counts
+),
+per_factor AS (
+  SELECT factor, sum(n) AS total, sum(pos) AS total_pos,
+         sum(n * (CASE WHEN p > 0 THEN -p * log2(p) ELSE 0 END
+                  + CASE WHEN 1 - p > 0 THEN -(1 - p) * log2(1 - p) ELSE 0 END)) AS weighted
+  FROM h GROUP BY factor
+),
+gain AS (
+  SELECT factor, greatest(
+    (CASE WHEN total_pos > 0 THEN -(total_pos / total) * log2(total_pos / total) ELSE 0 END
+     + CASE WHEN total - total_pos > 0 THEN -(1 - total_pos / total) * log2(1 - total_pos / total) ELSE 0 END)
+    - weighted / total, 0.0) AS information_gain
+  FROM per_factor
+)
+SELECT factor, information_gain, CAST(row_number() OVER (ORDER BY information_gain DESC, factor) AS INTEGER)
+FROM gain"""

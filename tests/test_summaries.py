@@ -40,3 +40,11 @@ def test_against_reference_sql(spark, sf_mid, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES, ids=IDS)
 def test_odd_rows(spark, odd_dir, fn, sql):
     assert_same(fn(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_factor_importance_against_reference_sql(spark, request, folder):
+    from absentia.plans import factors
+
+    tables = request.getfixturevalue(folder)
+    assert_same(factors.injury_factor_importance(spark, tables), S.INJURY_FACTOR_IMPORTANCE_SQL, tables)
