@@ -32,12 +32,16 @@ def rows_of(df) -> Counter:
 
 
 def duck_rows(sql: str, tables_dir: str) -> Counter:
+    tables_dir = tables_dir.removeprefix("file:")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     out = con.execute(sql).fetchall()
     return Counter(tuple(_norm(v) for v in r) for r in out)
 

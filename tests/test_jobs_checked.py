@@ -144,3 +144,51 @@ def test_column_profile_counts(spark, odd_dir):
     for c in reports.columns:
         assert got[c][1:] == (int(reports[c].notna().sum()), len(reports))
     assert got["index"][0] == "bigint" and got["updated_date"][0] == "date"
+
+
+def test_rebuild_equals_attribution(spark, sf_mid):
+    from absentia.plans import attribution
+
+    assert rows(T.rebuild_injury_tables(spark, sf_mid)) == rows(attribution.injury_attribution(spark, sf_mid))
+
+
+def test_attribution_with_backfill_against_reference_sql(spark, sf_mid):
+    from absentia.plans.attribution_sql import INJURY_ATTRIBUTION_SQL
+    from tests.helpers import assert_same
+
+    folder = run_dir(spark, "backfill-attribution-check")
+    union = common.reports(spark, sf_mid).unionByName(X.extract_reports(spark, sf_mid).drop("page_id"))
+    union.write.parquet(f"{folder}/injury_reports.parquet")
+    for t in ("match_stats_raw", "season_feed"):
+        spark.read.parquet(f"{sf_mid}/{t}.parquet").write.parquet(f"{folder}/{t}.parquet")
+    assert_same(X.attribution_with_backfill(spark, sf_mid), INJURY_ATTRIBUTION_SQL, folder)
+
+
+def test_preview_is_the_first_five_backfill_rows(spark, sf_mid):
+    archived = common.pages(spark, sf_mid).where(is_archived("url")).select("page_id")
+    all_rows = X.extract_reports(spark, sf_mid).join(archived, "page_id", "left_semi").collect()
+    first = sorted(all_rows, key=lambda r: (r["upload_timestamp"], r["page_id"], r["index"]))[:5]
+    assert [tuple(r) for r in X.preview_rows(spark, sf_mid).collect()] == [tuple(r) for r in first]
+
+
+def test_feed_schema_by_season(spark, sf_mid):
+    feed = common.feed(spark, sf_mid).toPandas()
+    got = {(r["season"], r["column_name"]): (r["rows"], r["non_null"], r["all_null"])
+           for r in T.feed_schema_by_season(spark, sf_mid).collect()}
+    want = {}
+    for season, part in feed.groupby("season"):
+        for c in feed.columns:
+            n = int(part[c].notna().sum())
+            want[(int(season), c)] = (len(part), n, n == 0)
+    assert got == want
+
+
+def test_report_staleness(spark, sf_mid):
+    footers = X.table_update_dates(spark, sf_mid).where(F.col("updated_date").isNotNull()).collect()
+    captured = {r["page_id"]: r["captured_at"] for r in common.pages(spark, sf_mid).select(
+        "page_id", F.to_utc_timestamp("captured_at", "UTC").alias("captured_at")).collect()}
+    want = Counter()
+    for r in footers:
+        cap = captured[r["page_id"]].date()
+        want[(r["page_id"], r["table_idx"], r["updated_date"], cap, (cap - r["updated_date"]).days)] += 1
+    assert rows(X.report_staleness(spark, sf_mid)) == want
