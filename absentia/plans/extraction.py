@@ -8,11 +8,12 @@ from it, so a page is never parsed twice and lineage is cut at a stored table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from absentia.functions.columns import name_key, utc_date
 from absentia.operators import html_tables as ht
+from absentia.operators.sequences import with_previous
 from absentia.plans import common
 from absentia.plans.attribution import attribution_of
 from absentia.operators.containment import ATTRIBUTION_COLUMNS
@@ -191,15 +192,17 @@ def list_changes_between_captures(spark: SparkSession, tables_dir: str) -> DataF
     """Who was added to or removed from each injury-list page between consecutive captures.
 
     Captures with no accepted table are skipped.  Only the narrow capture
-    index ``(page_url, captured_at, page_id)`` is ordered per page; the key
-    sets are compared with joins on ``(page_id, player, injury)`` keys.
+    index ``(page_url, captured_at, page_id)`` is ordered, per page and
+    capture day (``operators.sequences``), so a page captured far more often
+    than others is not sorted in one task; the key sets are compared with
+    joins on ``(page_id, player, injury)`` keys.
     """
     run = extract(spark, common.pages(spark, tables_dir), run_dir(spark, "list_changes"))
     parsed = run.parsed
     with_table = parsed.where(F.exists("tables", lambda t: t["reason"].isNull()))
     captures = with_table.select("page_id", "captured_at", live_url("url").alias("page_url"))
-    w = Window.partitionBy("page_url").orderBy("captured_at", "page_id")
-    captures = captures.withColumn("prev_page_id", F.lag("page_id").over(w))
+    captures = with_previous(captures, "page_url", ["captured_at", "page_id"], "page_id",
+                             utc_date("captured_at"))
 
     keys = run.reports.groupBy("page_id", name_key("player").alias("pk"), name_key("injury").alias("ik")).agg(
         F.min("player").alias("player"), F.min("injury").alias("injury")

@@ -156,3 +156,19 @@ def test_collapsed_copies_number_like_the_reference(spark):
     spark.createDataFrame(rows, REPORT_SCHEMA).write.parquet(f"{folder}/injury_reports.parquet")
     reports = spark.read.parquet(f"{folder}/injury_reports.parquet")
     assert_same(ep.injury_episodes(reports).select(*ep.EPISODE_COLUMNS), INJURY_EPISODES_SQL, folder)
+
+
+def test_bucketed_previous_equals_lag(spark):
+    from pyspark.sql import Window
+
+    from absentia.operators.sequences import with_previous
+
+    rng = random.Random(12)
+    rows = [("hot" if rng.random() < 0.6 else rng.choice(["a", "b"]), i,
+             dt.datetime(2023, 1, 1) + dt.timedelta(hours=rng.randrange(24 * 60))) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, id int, ts timestamp")
+    got = {r["id"]: r["prev_id"] for r in
+           with_previous(df, "k", ["ts", "id"], "id", F.to_date("ts")).collect()}
+    want = {r["id"]: r["p"] for r in
+            df.select("id", F.lag("id").over(Window.partitionBy("k").orderBy("ts", "id")).alias("p")).collect()}
+    assert got == want
