@@ -11,7 +11,7 @@ from absentia.operators.cleaning import DATE_PATTERN, DOUBLE_PATTERN, INT_PATTER
 
 # Feed types of the columns these queries show (all other listed columns are text).
 _FEED_DOUBLE = {"hitout_win_percentage", "rating_points", "metres_gained", "kicks", "brownlow_votes",
-                "player_jumper_number"}
+                "player_jumper_number", "effective_disposals", "disposals"}
 _FEED_BOOLEAN = {"subbed"}
 
 
@@ -62,3 +62,57 @@ FROM match_stats_raw"""
 
 
 STATS_CAST_AUDIT_SQL = "\nUNION ALL\n".join(_audit(c, t) for c, t in typed_columns())
+
+
+def _num(c: str, sql_type: str) -> str:
+    """Typed value of landed text: NULL when missing or blank."""
+    return f"CASE WHEN regexp_full_match({c}, '\\s*') THEN NULL ELSE TRY_CAST({c} AS {sql_type}) END"
+
+
+_BAD_FIELDS = " + ".join(
+    f"CASE WHEN {c} IS NOT NULL AND NOT regexp_full_match({c}, '\\s*') AND NOT {_valid(c, t)} THEN 1 ELSE 0 END"
+    for c, t in typed_columns())
+
+
+def _clean_view(source: str, lenient: bool = False) -> str:
+    """The shown columns of the cleaned layout, computed from an all-text source relation.
+
+    The lenient view leaves out ``kicks`` and adds ``bad_fields``, the row's malformed typed cells.
+    """
+    kicks = "" if lenient else f"{_num('kicks', 'INTEGER')} AS kicks,"
+    extra = f",\n       CAST({_BAD_FIELDS} AS INTEGER) AS bad_fields" if lenient else ""
+    return f"""
+SELECT substr(match_id, 1, 255) AS match_id, player_id,
+       TRY_CAST({_num("match_date", "DATE")} AS DATE) AS match_date,
+       CASE WHEN {_num("match_date", "DATE")} IS NOT NULL THEN
+         CASE WHEN match_local_time IS NULL OR regexp_full_match(match_local_time, '\\s*')
+              THEN CAST(CAST(match_date AS DATE) AS TIMESTAMP)
+              ELSE TRY_CAST(match_date || ' ' || match_local_time AS TIMESTAMP) END END AS match_start_timestamp,
+       coalesce(player_first_name, '') || ' ' || coalesce(player_last_name, '') AS player_full_name,
+       substr(venue_name, 1, 255) AS venue_name,
+       {kicks}
+       CASE WHEN {_num("disposals", "INTEGER")} <> 0 THEN CAST(round(
+         CAST({_num("effective_disposals", "INTEGER")} AS DECIMAL(18, 0))
+         / CAST({_num("disposals", "INTEGER")} AS DECIMAL(18, 0)), 4) AS DOUBLE) END AS disposal_efficiency_percentage,
+       {_num("hitout_win_percentage", "DOUBLE")} / 100 AS hitout_win_percentage,
+       {_num("rating_points", "DOUBLE")} AS rating_points,
+       coalesce(upper(rtrim(subbed)) = 'TRUE', false) AS subbed,
+       {_num("metres_gained", "INTEGER")} AS metres_gained{extra}
+FROM {source}"""
+
+
+CLEAN_PLAYER_STATS_SQL = _clean_view("match_stats_raw")
+
+CLEAN_PLAYER_STATS_LENIENT_SQL = _clean_view("match_stats_raw", lenient=True)
+
+_MERGED_SOURCE_COLUMNS = ["match_id", "player_id", "match_date", "match_local_time", "player_first_name",
+                          "player_last_name", "venue_name", "kicks", "effective_disposals", "disposals",
+                          "hitout_win_percentage", "rating_points", "subbed", "metres_gained"]
+
+CURRENT_PLAYER_STATS_SQL = _clean_view(f"""(
+  SELECT {", ".join(_MERGED_SOURCE_COLUMNS)} FROM match_stats_raw l
+  WHERE NOT EXISTS (SELECT 1 FROM season_feed f
+                    WHERE CAST(f.match_id AS VARCHAR) = l.match_id AND CAST(f.player_id AS VARCHAR) = l.player_id)
+  UNION ALL
+  SELECT {", ".join(f"{_text(c)} AS {c}" for c in _MERGED_SOURCE_COLUMNS)} FROM season_feed
+)""")
