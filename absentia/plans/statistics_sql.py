@@ -7,6 +7,7 @@ tests compare the Spark jobs with these as multisets.
 from pyspark.sql.types import DateType, DoubleType, IntegerType
 
 from absentia.operators.cleaning import DATE_PATTERN, DOUBLE_PATTERN, INT_PATTERN, typed_columns
+from absentia.schemas import REPORT_SCHEMA
 
 
 # Feed types of the columns these queries show (all other listed columns are text).
@@ -116,3 +117,12 @@ CURRENT_PLAYER_STATS_SQL = _clean_view(f"""(
   UNION ALL
   SELECT {", ".join(f"{_text(c)} AS {c}" for c in _MERGED_SOURCE_COLUMNS)} FROM season_feed
 )""")
+
+
+def _profile_sql(table: str, schema) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{f.name}', '{f.dataType.simpleString()}', count(\"{f.name}\"), count(*) FROM {table}"
+        for f in schema.fields)
+
+
+REPORTS_PROFILE_SQL = _profile_sql("injury_reports", REPORT_SCHEMA)
