@@ -2,7 +2,7 @@
 
 Interval joins are checked against brute-force pairs on small random inputs
 the tests build, episodes against Spark's session windows, and sinks by
-writing twice.
+writing twice.  Every name and report in this file is made up for the tests.
 """
 
 from __future__ import annotations
