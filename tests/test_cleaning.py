@@ -36,6 +36,7 @@ def test_round_trip_of_the_feed(spark, sf_mid):
 
 
 def test_derived_columns(spark):
+    # Made-up landed rows.
     raw = spark.createDataFrame(
         [("2023-04-01", "19:40:00", "Ann", None, "57", "800", "TRUE "), ("2023-04-02", None, None, "Lee", "3", "0", None)],
         "match_date string, match_local_time string, player_first_name string, player_last_name string, "
