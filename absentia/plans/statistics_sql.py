@@ -7,7 +7,7 @@ tests compare the Spark jobs with these as multisets.
 from pyspark.sql.types import DateType, DoubleType, IntegerType
 
 from absentia.operators.cleaning import DATE_PATTERN, DOUBLE_PATTERN, INT_PATTERN, typed_columns
-from absentia.schemas import REPORT_SCHEMA
+from absentia.schemas import CLEAN_STATS_LAYOUT, DERIVED_STATS_COLUMNS, REPORT_SCHEMA
 
 
 # Feed types of the columns these queries show (all other listed columns are text).
@@ -126,3 +126,14 @@ def _profile_sql(table: str, schema) -> str:
 
 
 REPORTS_PROFILE_SQL = _profile_sql("injury_reports", REPORT_SCHEMA)
+
+
+def _feed_columns() -> list[str]:
+    """Columns of the typed feed: the landed layout (derived columns excluded), four upstream extras, jumper."""
+    landed = [n for n, _ in CLEAN_STATS_LAYOUT if n not in DERIVED_STATS_COLUMNS]
+    return landed + ["match_home_team", "match_away_team", "competition", "season", "player_jumper_number"]
+
+
+FEED_SCHEMA_BY_SEASON_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST(season AS INTEGER), '{c}', count(*), count({c}), count({c}) = 0 FROM season_feed GROUP BY season"
+    for c in _feed_columns())
