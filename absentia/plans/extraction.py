@@ -128,7 +128,7 @@ def page_capture_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = common.pages(spark, tables_dir)
     return pages.select(
         "page_id", "url", "captured_at", archive_time("url").alias("url_time"),
-        F.lower(F.col("html")).contains("<table").alias("has_table"),
+        F.col("html").rlike("(?i)<table").alias("has_table"),
     )
 
 
