@@ -45,7 +45,6 @@ def _summary(rows: Column, idx: Column) -> Column:
     )
     return F.struct(
         idx.cast("int").alias("table_idx"),
-        rows.alias("rows"),
         n.cast("int").alias("n_rows"),
         footer.alias("footer_text"),
         label.alias("label_value"),
