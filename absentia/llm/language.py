@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from absentia.llm.common import text_chunks
 from absentia.llm.text_arrays import LETTERS, letter_trigrams
@@ -84,12 +85,12 @@ def train(counts: DataFrame, dimensions: int = DIMENSIONS) -> tuple[list[str], n
 
 
 def identify(docs: DataFrame, langs: list[str], products: np.ndarray, dimensions: int = DIMENSIONS) -> DataFrame:
-    """``doc_id, lang_pred, score`` for each row of ``docs(doc_id, text)``.
+    """``docs`` with ``lang_pred`` and ``score`` from its column ``text``; existing columns of these names are replaced.
 
     ``score`` is the cosine with the nearest prototype, at least 0.  A text's length is taken from its trigram
     counts, as vectors of different trigrams are nearly at right angles.  Null texts and texts without a
     letter, and all texts if nothing was learned, are ``und`` with score 0.  Ties go to the first language in
-    order.  Other columns are ignored; repeated rows get equal results.
+    order; repeated rows get equal results.
     """
     table = docs.sparkSession.sparkContext.broadcast(products)  # LETTERS ** 3 rows, whatever the corpus holds
     names = pa.array([*langs, UNDETERMINED])
@@ -111,11 +112,12 @@ def identify(docs: DataFrame, langs: list[str], products: np.ndarray, dimensions
                 length = np.sqrt(dimensions * np.add.reduceat(n * n, edges))
                 best[first + some] = near.argmax(1)
                 score[first + some] = np.clip(near.max(1) / length, 0, 1)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), names.take(pa.array(best)), pa.array(score)],
-                                             ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, names.take(pa.array(best)), pa.array(score)],
+                                             [*batch.schema.names, "lang_pred", "score"])
 
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {key}, lang_pred string, score double")
+    docs = docs.drop("lang_pred", "score")
+    return docs.mapInArrow(predict, StructType([*docs.schema, StructField("lang_pred", StringType()),
+                                                StructField("score", DoubleType())]))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,4 +125,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     test = held_out(F.col("doc_id"), 5, 0)
     langs, products = train(trigram_counts(docs.where(~test)))
-    return identify(docs, langs, products).select("doc_id", test.alias("held_out"), "lang_pred", "score")
+    return identify(docs.select("doc_id", "text"), langs, products).select("doc_id", test.alias("held_out"), "lang_pred", "score")

@@ -28,6 +28,9 @@ BUCKETS = 2048
 #: Score from which a text counts as good.
 THRESHOLD = 0.5
 
+#: Most good texts to which a heuristic may object; its limits below are set with that in mind.
+WRONGLY = 0.01
+
 #: What each heuristic measures, up to which value it votes good and from which bad (the reverse if good > bad).
 HEURISTICS = {
     "symbols": (0.01, 0.03),         # share of characters such as | # $ % & * ! < > { }
@@ -116,7 +119,9 @@ def trust(patterns: np.ndarray, n: np.ndarray, rounds: int = 200) -> np.ndarray:
     onehot = np.eye(3)[cast]  # pattern, heuristic, vote
     for _ in range(rounds):
         shares = [np.einsum("p,phv->hv", n * w, onehot) + 1.0 for w in (good, 1 - good)]
-        logs = [np.log(s / s.sum(1, keepdims=True)) for s in shares]
+        shares = [s / s.sum(1, keepdims=True) for s in shares]
+        shares[0][:, 0] = np.minimum(shares[0][:, 0], WRONGLY)
+        logs = [np.log(s) for s in shares]
         prior = np.log([(n * good).sum() + 1, (n * (1 - good)).sum() + 1])
         odds = prior[0] - prior[1] + np.einsum("phv,hv->p", onehot, logs[0] - logs[1])
         new = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))

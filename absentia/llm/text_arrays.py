@@ -20,10 +20,14 @@ LETTERS = 64
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> np.ndarray:
-    out = np.full(size, _BASE, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, from 0 on."""
+    out = []
+    for base in (int(_BASE), pow(int(_BASE), -1, 1 << 64)):
+        powers = np.full(size, base, np.uint64)
+        powers[0] = 1
+        out.append(np.multiply.accumulate(powers))
+    return out[0], out[1]
 
 
 def mix(hashes: np.ndarray) -> np.ndarray:
@@ -35,24 +39,24 @@ def mix(hashes: np.ndarray) -> np.ndarray:
 
 
 class Substrings:
-    """Hashes of any substrings of ``data``; equal substrings have equal hashes."""
+    """Hashes of any substrings of ``data``; equal substrings have equal hashes, in other data too."""
 
     def __init__(self, data: np.ndarray) -> None:
         n = len(data)
         size = 1 << max(12, int(n + 1).bit_length())
-        self._powers, self._n = _powers(size), n
+        powers, self._back = _powers(size)
         self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self._powers[:n], out=self._sums[1:])
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:n], out=self._sums[1:])
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._powers[self._n - starts])
+        return mix((self._sums[ends] - self._sums[starts]) * self._back[starts])
 
     def grams(self, length: int) -> np.ndarray:
         """Hashes of all substrings of ``length`` bytes, in order of their starts."""
-        m = self._n - length + 1
+        m = len(self._sums) - length
         if m <= 0:
             return np.zeros(0, np.uint64)
-        return mix((self._sums[length:] - self._sums[:m]) * self._powers[self._n - m + 1:self._n + 1][::-1])
+        return mix((self._sums[length:] - self._sums[:m]) * self._back[:m])
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
