@@ -31,8 +31,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    kept = store(near_duplicates(docs).where("kept").select("doc_id").distinct(), "kept")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    # The copies are far fewer than the documents that stay, so dropping by their ids moves less.
+    copies = store(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "copies")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
