@@ -57,9 +57,8 @@ class _TableCollector(HTMLParser):
             table["rows"].append(table["row"])
         elif tag == "td":
             self._close_cell(table)
-            if table["row"] is None:
-                table["row"] = []
-                table["rows"].append(table["row"])
+            if table["row"] is None:  # a cell outside any row belongs to none
+                return
             cell: list[str] = []
             table["row"].append(cell)
             table["cell"] = cell

@@ -50,7 +50,7 @@ def parse_typed(c: Column, dtype) -> Column:
 
 def is_bad(c: Column, dtype) -> Column:
     """Text that is present, not blank, and does not parse as ``dtype``."""
-    return c.isNotNull() & ~is_blank(c) & parse_typed(c, dtype).isNull()
+    return parse_typed(c, dtype).isNull() & c.isNotNull() & ~is_blank(c)
 
 
 def _checked(raw: Column, parsed: Column, dtype, name: str, on_error: str) -> Column:
@@ -58,7 +58,7 @@ def _checked(raw: Column, parsed: Column, dtype, name: str, on_error: str) -> Co
         return parsed
     if on_error != "fail":
         raise ValueError("on_error must be 'fail' or 'null'")
-    bad = raw.isNotNull() & ~is_blank(raw) & parsed.isNull()
+    bad = parsed.isNull() & raw.isNotNull() & ~is_blank(raw)
     message = F.concat(F.lit(f"malformed {dtype.simpleString()} in {name}: "), raw)
     return F.when(bad, F.raise_error(message).cast(dtype)).otherwise(parsed)
 
@@ -107,7 +107,7 @@ def clean_stats(raw: DataFrame, on_error: str = "fail") -> DataFrame:
             value = F.col(name)
         cols.append(value.cast(dtype).alias(name))
     if on_error == "null":
-        bad = [F.when(F.col(n).isNotNull() & ~is_blank(F.col(n)) & F.col(_parsed_name(n)).isNull(), 1).otherwise(0)
+        bad = [F.when(F.col(_parsed_name(n)).isNull() & F.col(n).isNotNull() & ~is_blank(F.col(n)), 1).otherwise(0)
                for n in typed_types]
         cols.append(sum(bad[1:], bad[0]).cast("int").alias("bad_fields"))
     return parsed.select(*cols)

@@ -31,8 +31,6 @@ from absentia.operators.containment import ATTRIBUTION_COLUMNS, attribute
 from absentia.plans import common
 from absentia.session import shared_dir
 
-MAX_ROUNDS = 50
-
 
 def _accent_table() -> tuple[str, str]:
     """Latin letters with diacritics (U+00C0 to U+024F) and the ASCII letter each decomposes to."""
@@ -66,8 +64,14 @@ def initial_surname(key: Column) -> Column:
 
 
 def candidate_edges(names: DataFrame, players: DataFrame) -> DataFrame:
-    """``(name_key, player_id, method)``: exact key matches, else initial-and-surname matches."""
-    exact = names.join(players, "key").select("name_key", "player_id", F.lit("exact").alias("method"))
+    """``(name_key, player_id, method)``: equal names, else equal match keys, else initial and surname.
+
+    ``players`` has a row for each spelling of each player.
+    """
+    plain = names.join(players.withColumnRenamed("spelling", "name_key"), "name_key").select("name_key", "player_id")
+    others = names.join(plain.select("name_key").distinct(), "name_key", "left_anti")
+    folded = others.join(players, "key").select("name_key", "player_id")
+    exact = plain.unionByName(folded).withColumn("method", F.lit("exact"))
     unmatched = names.join(exact.select("name_key").distinct(), "name_key", "left_anti")
     loose = unmatched.withColumn("short", initial_surname(F.col("key"))).join(
         players.withColumn("short", initial_surname(F.col("key"))), "short"
@@ -75,18 +79,18 @@ def candidate_edges(names: DataFrame, players: DataFrame) -> DataFrame:
     return exact.unionByName(loose).distinct()
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """``(node, component)`` for an undirected edge list ``(a, b)`` of string nodes.
 
     Every node starts as its own label; each round a node takes the smallest
     label among itself and its neighbours.  The loop stops when a round
-    changes nothing; failing to settle within ``max_rounds`` is an error.
+    changes nothing, which it always does in the end, as labels only fall.
     """
     shared_dir(spark)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint()
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "offer"), "b")
         best = offers.groupBy(F.col("a").alias("node")).agg(F.min("offer").alias("offer"))
         updated = labels.join(best, "node", "left").select(
@@ -95,7 +99,6 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
         labels = updated.select("node", "label")
         if updated.where(F.col("changed")).limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def link_names(spark: SparkSession, reports: DataFrame, apps: DataFrame) -> DataFrame:
@@ -103,9 +106,9 @@ def link_names(spark: SparkSession, reports: DataFrame, apps: DataFrame) -> Data
     names = reports.groupBy(F.lower(F.rtrim("player")).alias("name_key")).agg(
         F.min("player").alias("player"), F.count(F.lit(1)).alias("reports"))
     names = names.withColumn("key", match_key(F.col("player")))
-    players = apps.groupBy("player_id").agg(F.min("player_full_name").alias("full_name")).withColumn(
-        "key", match_key(F.col("full_name")))
-    edges = candidate_edges(names.select("name_key", "key"), players.select("player_id", "key"))
+    players = apps.select("player_id", F.col("player_full_name").alias("full_name")).distinct().select(
+        "player_id", F.lower(F.rtrim("full_name")).alias("spelling"), match_key(F.col("full_name")).alias("key"))
+    edges = candidate_edges(names.select("name_key", "key"), players)
     graph = edges.select(F.concat(F.lit("n:"), "name_key").alias("a"), F.concat(F.lit("p:"), "player_id").alias("b"))
     components = connected_components(spark, graph)
     per_name = edges.groupBy("name_key").agg(
@@ -126,7 +129,7 @@ def link_names(spark: SparkSession, reports: DataFrame, apps: DataFrame) -> Data
 
 def player_name_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every report name with its linked statistics player id, candidates and component."""
-    apps = common.merged_appearances(spark, tables_dir, ["player_id"], ab.DEFAULT_SINCE)
+    apps = common.merged_appearances(spark, tables_dir, ["player_id"])
     return link_names(spark, common.reports(spark, tables_dir), apps)
 
 

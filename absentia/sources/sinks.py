@@ -3,8 +3,8 @@
 Each sink checks column names against the declared schema before anything is
 written, then conforms types with ``DataFrame.to`` (which refuses unsafe
 casts such as text to integer).  Writes are plain Parquet; callers choose the
-path.  A Parquet overwrite is not atomic: a failed replace can leave the
-target empty, so readers should not run during a rebuild.
+path.  A full refresh is computed before the old table is touched, but the
+final copy is not atomic, so readers should not run during it.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from absentia.session import run_dir
+
 
 class SchemaMismatch(ValueError):
     """Raised before writing when a frame's columns do not match the target schema."""
@@ -47,8 +49,24 @@ def create_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 
 def replace_table(df: DataFrame, path: str, schema: StructType, partition_by: list[str] | None = None) -> None:
-    """Full refresh with a fixed schema: checked first, then the old contents are overwritten."""
-    writer = conform(df, schema).write.mode("overwrite")
+    """Full refresh with a fixed schema; a rebuild that fails leaves the old contents as they were.
+
+    The new rows are computed and stored in full before the old ones are touched.
+    """
+    put_in_place(stage(df, schema), path, partition_by)
+
+
+def stage(df: DataFrame, schema: StructType) -> DataFrame:
+    """Check ``df``, compute it into a new folder in the shared folder and read it back."""
+    path = run_dir(df.sparkSession, "staged")
+    conform(df, schema).write.parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
+def put_in_place(staged: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace the whole table at ``path`` with rows that :func:`stage` has stored."""
+    # Static mode, so that partitions without new rows go as well.
+    writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

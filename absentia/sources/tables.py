@@ -85,7 +85,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A table stored as one large row group scans as a single task; before
     CPU-heavy per-row work (casting every column, parsing HTML) such a scan is
-    spread across the cores.  A scan that already has enough partitions, as
+    spread across the cores.  For plain scans only: asking a frame with joins or
+    aggregates for its partitions would run them.  A scan that already has enough partitions, as
     any large table does, is returned unchanged, so no shuffle is added there.
     """
     spark = df.sparkSession

@@ -70,3 +70,19 @@ def test_lenient_counts_agree_with_the_audit(spark, odd_dir):
 def test_stringify_formats(spark):
     df = spark.createDataFrame([(7.0, 43.5, -12.0, True, None)], "a double, b double, c double, d boolean, e double")
     assert tuple(stringify(df).first()) == ("7", "43.5", "-12", "TRUE", None)
+
+
+def test_failed_rebuild_keeps_the_old_table(spark, sf_small, tmp_path):
+    from pyspark.errors import PySparkException
+
+    from absentia.plans.common import landed_stats
+    from absentia.schemas import CLEAN_STATS_SCHEMA
+    from absentia.sources.sinks import replace_table
+
+    target = str(tmp_path / "clean")
+    landed = landed_stats(spark, sf_small).limit(50)
+    replace_table(clean_stats(landed), target, CLEAN_STATS_SCHEMA)
+    # A made-up malformed number makes the second rebuild fail.
+    with pytest.raises(PySparkException):
+        replace_table(clean_stats(landed.withColumn("kicks", F.lit("many"))), target, CLEAN_STATS_SCHEMA)
+    assert spark.read.parquet(target).count() == 50
