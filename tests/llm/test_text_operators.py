@@ -16,7 +16,7 @@ from absentia.llm.personal_data import find_personal_data, joined, redact
 
 def test_personal_data_is_found_and_checked(spark):
     # Made-up addresses and numbers for the test.
-    text = ("😀 a@b.co x_d@e.f.g 1.2.3.4 999.1.1.1 4539 1488 0343 6467, 4539148803436468; +1 (234) 567-8901; "
+    text = ("😀 a@b.co x_d@e.f.g 1.2.3.4 999.1.1.1; 4539 1488 0343 6467, 4539148803436468; +1 (234) 567-8901; "
             "GB82 WEST 1234 5698 7654 32; 123-45-6789; ssn 123-45-6789")
     rows = find_personal_data(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id int, text string"))
     found = {r["doc_id"]: r["s"] for r in rows.select("doc_id", joined(rows["spans"]).alias("s")).collect()}
@@ -26,7 +26,7 @@ def test_personal_data_is_found_and_checked(spark):
                      ("national_id", "123-45-6789")]
     assert found[2] == found[3] == ""
     clean = {r["doc_id"]: r["text"] for r in redact(rows).collect()}
-    assert clean[1].startswith("😀 [EMAIL] [EMAIL] [IP] 999.1.1.1 [CARD], 4539148803436468; [PHONE]") and clean[2] is None
+    assert clean[1].startswith("😀 [EMAIL] [EMAIL] [IP] 999.1.1.1; [CARD], 4539148803436468; [PHONE]") and clean[2] is None
 
 
 def test_contamination_matches_brute_force(spark):
