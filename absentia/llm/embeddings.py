@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,11 @@ TABLES = 6
 PROBES = 2
 #: Distance in the lattice between vectors at the least cosine, on average over projections.
 REACH = 0.6
-#: Vectors compared at once.
+#: Vectors compared at once, and pairs of them.
 BLOCK = 1000
+PAIRS = 1 << 20
+#: What vectors that meet have in common; ``part`` cuts up cells that hold very many.
+GROUP = ["label", "size", "cell", "part"]
 
 
 def _roots() -> np.ndarray:
@@ -86,6 +91,71 @@ def _unit(column: pa.Array, size: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _first_shared(own: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each pair of rows of ``own``, the least cell that both share in the first table where they share any."""
+    none = np.iinfo(np.int64).max
+    out, left = np.full(len(a), none), np.arange(len(a))
+    for table in range(TABLES):
+        x, y = own[a[left], table], own[b[left], table]
+        least = np.where((x[:, :, None] == y[:, None]).any(2), x, none).min(1)
+        out[left] = least
+        left = left[least == none]
+    return out
+
+
+def _begins(rows: pa.Table) -> np.ndarray:
+    """Where each group begins in sorted rows."""
+    new = np.arange(rows.num_rows) == 0
+    for name in GROUP:
+        column = rows.column(name).combine_chunks()
+        new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(new)
+
+
+def _links(rows: pa.Table, cosine: float) -> Iterator[pa.RecordBatch]:
+    """Links within whole groups of vectors of one size: each linked vector, the smallest one that it leads to,
+    and how many vectors it was linked with.  Works through about ``PAIRS`` pairs at once."""
+    starts = np.append(_begins(rows), rows.num_rows)
+    rows = rows.combine_chunks()
+    ids, copies, cell, home, block = (rows.column(c).to_numpy() for c in ("id", "copies", "cell", "home", "block"))
+    unit = _unit(rows.column("embedding").combine_chunks(), rows.column("size")[0].as_py())
+    own = rows.column("cells").combine_chunks().flatten().to_numpy().reshape(len(ids), TABLES, -1)
+    near, n = [], 0
+    for first, last in itertools.pairwise(starts):
+        group = unit[first:last]
+        near.append(np.argwhere(np.triu(group @ group.T >= cosine, 1)) + first)
+        n += len(near[-1])
+        if n < PAIRS and last < len(ids):
+            continue
+        a, b = np.concatenate(near).T
+        # A pair counts in the first cell that both share, and there in one part.
+        here = ((block[a] != block[b]) | home[a]) & (_first_shared(own, a, b) == cell[a])
+        a, b, near, n = a[here], b[here], [], 0
+        nodes, ends = np.unique(ids[np.concatenate((a, b))], return_inverse=True)
+        x, y = ends[:len(a)], ends[len(a):]
+        root = forest(len(nodes), np.column_stack([x, y]))
+        linked = np.bincount(x, copies[b], len(nodes)) + np.bincount(y, copies[a], len(nodes))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[root]), pa.array(linked.astype(np.int64))],
+                                         ["a", "b", "n"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
+    """Links within each group of sorted rows; a group that goes on in the next batch waits for it."""
+    def found(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        for size in pc.unique(rows.column("size")):
+            yield from _links(rows.filter(pc.equal(rows.column("size"), size)), cosine)
+
+    waiting = []
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([*waiting, batch])
+            last = int(_begins(rows)[-1])
+            yield from found(rows.slice(0, last))
+            waiting = rows.slice(last).to_batches()
+    if waiting:
+        yield from found(pa.Table.from_batches(waiting))
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vectors(vec_id, embedding, label)``.
 
@@ -119,37 +189,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
 
     placed = copies.select("id", "copies", "label", "size", "embedding").mapInArrow(
         place, "id long, copies long, label string, size int, embedding array<double>, cells array<long>")
-    cell = ["label", "size", "cell"]
-    entries = placed.withColumn("cell", F.explode(F.array_distinct("cells"))).drop("cells")
+    cell = GROUP[:-1]
+    entries = placed.withColumn("cell", F.explode(F.array_distinct("cells")))
     shared = store(entries.groupBy(*cell).agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "cells")
-
-    def compare(key: tuple, group: pa.Table) -> pa.Table:
-        group = group.sort_by("id").combine_chunks()
-        ids, weight = group.column("id").to_numpy(), group.column("copies").to_numpy()
-        home, block = group.column("home").to_numpy(), group.column("block").to_numpy()
-        unit = _unit(group.column("embedding").combine_chunks(), key[1].as_py())
-        a, b = np.nonzero(np.triu(unit @ unit.T >= cosine, 1))
-        # A pair counts here if this is the first cell that both share.
-        own = cells(unit, cosine)
-        least = np.zeros(len(a), np.uint64)
-        found = np.zeros(len(a), bool)
-        for table in range(TABLES):
-            first = np.full(len(a), np.iinfo(np.uint64).max, np.uint64)
-            for i, j in itertools.product(range(1 + PROBES), repeat=2):
-                x = own[a, table, i]
-                first = np.where((x == own[b, table, j]) & (x < first), x, first)
-            new = ~found & (first < np.iinfo(np.uint64).max)
-            least[new], found = first[new], found | new
-        here = least.view(np.int64) == key[2].as_py()
-        here &= (block[a] != block[b]) | home[a]
-        a, b = a[here], b[here]
-        root = forest(len(ids), np.column_stack([a, b]))
-        n = np.bincount(a, weight[b], len(ids)) + np.bincount(b, weight[a], len(ids))
-        some = n > 0
-        return pa.table({"a": ids[some], "b": ids[root[some]], "n": n[some].astype(np.int64)})
-
     met = pair_blocks(entries.join(shared, cell), F.col("n"), "id", BLOCK).drop("n")
-    links = store(met.groupBy(*cell, "part").applyInArrow(compare, "a long, b long, n long"), "vector-links")
+    links = store(met.repartition(*GROUP).sortWithinPartitions(*GROUP, "id").mapInArrow(
+        partial(_compare, cosine=cosine), "a long, b long, n long"), "vector-links")
     components = connected_components(links)
     counts = links.groupBy("a").agg(F.sum("n").alias("others"))
     classes = copies.select("same", "id", "copies").join(counts.withColumnRenamed("a", "id"), "id", "left").join(
