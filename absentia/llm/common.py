@@ -14,6 +14,9 @@ from absentia.session import run_dir
 #: Texts handled at once by the array code, in bytes; keeps its temporaries in cache-sized memory.
 CHUNK_BYTES = 1 << 21
 
+#: Bits of the filter that tells which rows may have a partner: 8 MB.
+FILTER_BITS = 1 << 26
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: A word is a run of characters other than ASCII white space.
@@ -40,6 +43,36 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _possible(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``_possible``, true for each row whose ``key`` is in ``ids`` and for few others.
+
+    The ids are folded into a bitmap of :data:`FILTER_BITS`, a broadcast of bounded size however many they are.
+    """
+    slot = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(FILTER_BITS))
+    marks = ids.select(slot.alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(_slot & 63 AS int)))").alias("_bits"))
+    found = rows.withColumn("_slot", slot).withColumn("_word", F.shiftright("_slot", 6)).join(
+        F.broadcast(marks), "_word", "left")
+    bit = F.getbit("_bits", F.col("_slot").bitwiseAND(F.lit(63)).cast("int"))
+    return found.withColumn("_possible", F.coalesce(bit == 1, F.lit(False))).drop("_slot", "_word", "_bits")
+
+
+def among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` may be in ``ids``: all that are, and few others.
+
+    Placed before a join with ``ids``, it saves moving the texts that find no partner.  Beyond some tens of millions
+    of ids it lets more and more rows pass, which costs time but changes no result.
+    """
+    return _possible(rows, ids, key).where("_possible").drop("_possible")
+
+
+def without(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is not in ``ids``; only rows that may be among them are moved to find out."""
+    marked = _possible(rows, ids, key)
+    stay = marked.where("not _possible")
+    return stay.unionByName(marked.where("_possible").join(ids, key, "left_anti")).select(rows.columns)
+
+
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string array into runs of whole texts of about ``limit`` bytes.
 

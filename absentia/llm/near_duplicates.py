@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from absentia.llm.common import store, text_chunks
+from absentia.llm.common import among, store, text_chunks
 from absentia.llm.groups import connected_components, forest, pair_blocks
 from absentia.llm.text_arrays import Substrings, lower_ascii, mix, words
 from absentia.sources.tables import read_table
@@ -144,9 +144,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     firsts = store(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "sets")
     distinct = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     clusters = connected_components(_candidates(distinct.dropDuplicates(["doc_id"])))
-    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    sizes = store(clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "sizes")
     clusters = store(clusters.join(sizes, "component"), "clusters")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(clusters, "id")
+    texts = among(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), clusters, "id").join(clusters, "id")
 
     def compare(group: pa.Table) -> pa.Table:
         ids, order = np.unique(group.column("id").to_numpy(), return_index=True)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from absentia.llm.common import store
+from absentia.llm.common import store, without
 from absentia.llm.decontaminate import contamination
 from absentia.llm.language import UNDETERMINED, identify, train, trigram_counts
 from absentia.llm.mixing import mix_sources
@@ -31,16 +31,15 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    # The copies are far fewer than the documents that stay, so dropping by their ids moves less.
     copies = store(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, copies, "doc_id")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark."""
     found = contamination(docs, read_table(spark, tables_dir, "benchmark"))
     hit = store(found.where("n_hit > 0").select("doc_id").distinct(), "contaminated")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, hit, "doc_id")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from absentia.llm.common import among, without
 from absentia.llm.embeddings import near_vectors
 from absentia.llm.groups import connected_components
 from absentia.llm.near_duplicates import near_duplicates
@@ -32,6 +33,19 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert all(found[i] == 0 for i in range(61)) and all(found[i] == 100 for i in range(100, 160))
 
 
+def test_rows_are_dropped_and_preselected_by_id(spark):
+    ids = [*range(-50, 300), None, 7, 2**40]
+    rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")
+    gone = spark.createDataFrame([(i,) for i in range(0, 300, 3)] + [(2**40,), (12345,)], "doc_id long")
+    want = [i for i in ids if i is None or i < 0 or i % 3 and i != 2**40]
+    left = without(rows, gone, "doc_id")
+    assert left.columns == rows.columns
+    assert sorted(r["text"] for r in left.collect()) == sorted(f"t{i}" for i in want)
+    found = [r["doc_id"] for r in among(rows, gone, "doc_id").collect()]
+    assert set(range(0, 300, 3)) | {2**40} <= set(found) and len(found) < 120
+    assert without(rows, gone.limit(0), "doc_id").count() == len(ids)
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(400)]
