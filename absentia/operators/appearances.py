@@ -25,11 +25,12 @@ KEY = ["match_id", "player_id"]
 
 
 def double_text(c: Column) -> Column:
-    """Text of a double: digits alone when whole ('7', '-12'), else Spark's shortest form ('43.5')."""
-    whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e18))
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(whole, c.cast("long").cast("string")).otherwise(
-        c.cast("string")
-    )
+    """Text of a double: digits alone when whole ('7', '-12'), else in decimals ('43.5', '0.0005'), up to 18 of them.
+
+    Spark's own text has an exponent for small and large numbers; only those from 1e20 on keep it here.
+    """
+    digits = c.try_cast("decimal(38,18)").cast("string")
+    return F.coalesce(F.regexp_replace(digits, r"\.?0+$", ""), c.cast("string"))
 
 
 def value_text(c: Column, dtype) -> Column:

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from absentia.operators import absences as ab
 from absentia.plans import common
-from absentia.plans.summaries import build
+from absentia.plans.summaries import absence_rates, build
 
-FACTORS = ["venue_name", "time_on_ground_band", "player_position", "prior_episodes"]
+FACTORS = ["venue_name", "time_on_ground_percentage", "player_position", "prior_episodes"]
 PRIOR_CAP = 3
 
 
@@ -28,8 +28,8 @@ def time_on_ground_band(c: str = "time_on_ground_percentage"):
     return (F.floor(F.col(c).try_cast("double") / F.lit(10)) * F.lit(10)).cast("int")
 
 
-def prior_episode_counts(apps: DataFrame, episodes: DataFrame, cap: int = PRIOR_CAP) -> DataFrame:
-    """``apps`` with ``prior_episodes``: the player's episodes ending strictly before the match, capped.
+def prior_episode_counts(apps: DataFrame, episodes: DataFrame, cap: int | None = None) -> DataFrame:
+    """``apps`` with ``prior_episodes``: the player's episodes ending strictly before the match, at most ``cap``.
 
     Appearances sort before episode ends on the same day, so an episode
     ending on match day is not counted for that match.
@@ -40,7 +40,8 @@ def prior_episode_counts(apps: DataFrame, episodes: DataFrame, cap: int = PRIOR_
     w = (Window.partitionBy("player_key").orderBy("__d", "__kind", "match_id", "player_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     counted = events.withColumn("__n", F.sum("__kind").over(w)).where(F.col("__kind") == 0)
-    return counted.withColumn("prior_episodes", F.least(F.col("__n"), F.lit(cap)).cast("int")).drop(
+    n = F.col("__n") if cap is None else F.least(F.col("__n"), F.lit(cap))
+    return counted.withColumn("prior_episodes", n.cast("int")).drop(
         "__d", "__kind", "__n")
 
 
@@ -52,16 +53,24 @@ def labelled_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      ab.DEFAULT_SINCE)
     one = apps.groupBy("match_id", "player_id").agg(
         F.min("player_key").alias("player_key"), F.min("match_date").alias("match_date"),
-        F.min("venue_name").alias("venue_name"), F.min(time_on_ground_band()).alias("time_on_ground_band"),
+        F.min("venue_name").alias("venue_name"), F.min(time_on_ground_band()).alias("time_on_ground_percentage"),
         F.min("player_position").alias("player_position"),
     )
-    with_prior = prior_episode_counts(one, att.episodes)
+    with_prior = prior_episode_counts(one, att.episodes, PRIOR_CAP)
     positives = att.explained_ids().select("player_key", F.col("last_match_date_before_injury").alias("match_date"),
                                            F.lit(True).alias("positive")).distinct()
     labelled = with_prior.join(positives, ["player_key", "match_date"], "left")
     return labelled.withColumn("positive", F.coalesce("positive", F.lit(False)))
 
 
+def injury_rate_by_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Explained absences per appearance, by the number of injury episodes the player had before the match."""
+    att = build(spark, tables_dir)
+    apps = common.merged_appearances(spark, tables_dir, ["player_id"], ab.DEFAULT_SINCE).select(
+        "match_id", "player_id", "player_key", "match_date").distinct()
+    return absence_rates(prior_episode_counts(apps, att.episodes), att.explained_ids(), "prior_episodes")
+
+
 def _entropy(p):
     """Binary entropy in bits of a probability column; 0 at 0 and 1."""
     def term(x):

@@ -3,7 +3,8 @@
 Both models are fitted by MLlib's distributed optimisers on DataFrames; the
 only values collected to the driver are model parameters and the small
 category vocabularies (venues).  Training and scoring are split by season, so
-the returned predictions are for a season the model did not see.
+the returned predictions are for seasons the model did not see: by default it
+learns from every season but the last.
 
 * ``injury_risk_model``: probability that a player starts an injury episode
   after an appearance and no later than their next one, from match load,
@@ -28,10 +29,10 @@ from absentia.operators import episodes as ep
 from absentia.plans import common
 from absentia.plans.factors import prior_episode_counts
 from absentia.plans.summaries import build
+from absentia.session import run_dir
 
 LOAD_COLUMNS = ["time_on_ground_percentage", "disposals", "kicks", "handballs", "tackles", "pressure_acts",
                 "contested_possessions", "metres_gained"]
-TRAIN_SEASONS = (2023,)
 SEED = 42
 
 
@@ -87,17 +88,32 @@ def risk_pipeline(numeric: list[str], category: str = "venue_name") -> Pipeline:
     ])
 
 
+def split_seasons(rows: DataFrame, train_seasons: tuple[int, ...] | None) -> tuple[DataFrame, DataFrame]:
+    """Rows to learn from and rows to score; without ``train_seasons``, the last season is scored.
+
+    The rows are stored first, as fitting reads them many times.
+    """
+    path = run_dir(rows.sparkSession, "model_rows")
+    rows.write.parquet(path)
+    rows = rows.sparkSession.read.parquet(path)
+    if train_seasons is None:
+        known = F.col("season") < F.lit(rows.agg(F.max("season")).first()[0])
+    else:
+        known = F.col("season").isin(*train_seasons)
+    return rows.where(known), rows.where(~known)
+
+
 def fit_and_score(train: DataFrame, test: DataFrame, pipeline: Pipeline) -> tuple[PipelineModel, DataFrame]:
     model = pipeline.fit(train)
     return model, model.transform(test)
 
 
-def injury_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def injury_risk_model(spark: SparkSession, tables_dir: str,
+                      train_seasons: tuple[int, ...] | None = None) -> DataFrame:
     """Held-out season appearances with the learned probability of an injury before the next match."""
     rows = risk_features(spark, tables_dir)
     numeric = LOAD_COLUMNS + ["rest_days", "prior_episodes"]
-    train = rows.where(F.col("season").isin(*TRAIN_SEASONS))
-    test = rows.where(~F.col("season").isin(*TRAIN_SEASONS))
+    train, test = split_seasons(rows, train_seasons)
     _, scored = fit_and_score(train, test, risk_pipeline(numeric))
     prob = vector_to_array(F.col("probability"))[1]
     return scored.select("match_id", "player_id", "match_date", "venue_name", "prior_episodes", "label",
@@ -168,11 +184,11 @@ def length_pipeline() -> Pipeline:
     ])
 
 
-def absence_length_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def absence_length_model(spark: SparkSession, tables_dir: str,
+                         train_seasons: tuple[int, ...] | None = None) -> DataFrame:
     """Held-out season pairs with predicted rounds missed next to the actual figure."""
     rows = length_features(spark, tables_dir)
-    train = rows.where(F.col("season").isin(*TRAIN_SEASONS))
-    test = rows.where(~F.col("season").isin(*TRAIN_SEASONS))
+    train, test = split_seasons(rows, train_seasons)
     _, scored = fit_and_score(train, test, length_pipeline())
     return scored.select("player", "injury", "injury_group", "return_date", "first_estimate", "estimate_weeks",
                          F.col("label").cast("int").alias("rounds_missed"),

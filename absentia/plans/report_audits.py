@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from absentia.functions.columns import name_key
@@ -95,3 +95,31 @@ def weekly_injury_list_size(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct(F.when(suspended, F.col(ep.PLAYER_KEY))).alias("suspended"),
         F.count(F.lit(1)).alias("reports"),
     )
+
+
+def return_estimate_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per estimated return time of the injury lists: how long players with it took to play again.
+
+    A report's wait runs to the player's first match after its date.  Reports and matches are read in one pass per
+    player from the latest date back, so the last match seen is the next one to come.
+    """
+    reports = ep.with_report_keys(ep.injury_only(common.reports(spark, tables_dir))).withColumn(
+        "estimate_key", name_key("estimated_return_time"))
+    reports = reports.groupBy(ep.PLAYER_KEY, ep.INJURY_KEY, "estimate_key", F.col("updated_date").alias("day")).agg(
+        F.min("estimated_return_time").alias("estimated_return_time"))
+    matches = common.merged_appearances(spark, tables_dir).select(ep.PLAYER_KEY, F.col("match_date").alias("day"))
+    events = reports.withColumn("kind", F.lit(0)).unionByName(
+        matches.distinct().withColumns({"kind": F.lit(1), "match": F.col("day")}), allowMissingColumns=True)
+    # A match on the day of the report comes after it in this order, so it isn't taken for a later one.
+    back = Window.partitionBy(ep.PLAYER_KEY).orderBy(F.desc("day"), "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    waits = events.withColumn("next", F.last("match", ignorenulls=True).over(back)).where("kind = 0").withColumn(
+        "wait", F.datediff("next", "day"))
+    weeks = F.regexp_extract("estimate_key", r"^(?:[0-9]+-(?=[0-9]+ weeks$))?([0-9]+) weeks?$", 1)
+    waits = waits.withColumn("estimate_days", F.lit(7) * weeks.try_cast("int"))
+    return waits.groupBy("estimate_key", "estimate_days").agg(
+        F.min("estimated_return_time").alias("estimated_return_time"), F.count(F.lit(1)).alias("reports"),
+        F.count("wait").alias("returned"), F.avg("wait").alias("mean_wait_days"),
+        F.count_if(F.col("wait") <= F.col("estimate_days")).alias("within"),
+    ).select("estimated_return_time", "reports", "returned", "mean_wait_days", "estimate_days",
+             F.when(F.col("estimate_days").isNotNull(), F.col("within")).alias("within_estimate"))

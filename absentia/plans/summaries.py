@@ -211,13 +211,17 @@ def _rate_by(spark: SparkSession, tables_dir: str, factor, name: str, source: li
     An absence counts for every factor value among the player's appearances
     on its last match date; distinct absences are counted.
     """
-    att = build(spark, tables_dir)
     apps = common.merged_appearances(spark, tables_dir, ["player_id"] + source, ab.DEFAULT_SINCE)
     valued = apps.select("match_id", "player_id", "player_key", "match_date", factor.alias(name))
+    return absence_rates(valued, build(spark, tables_dir).explained_ids(), name)
+
+
+def absence_rates(valued: DataFrame, explained: DataFrame, name: str) -> DataFrame:
+    """Per value of column ``name``: appearances, explained absences that follow one of them, and their ratio."""
     appearances = valued.groupBy(name).agg(F.count_distinct("match_id", "player_id").alias("appearances"))
     last_match = valued.select(F.col("player_key"), F.col("match_date").alias("last_match_date_before_injury"),
                                name).distinct()
-    absent = att.explained_ids().join(last_match, ["player_key", "last_match_date_before_injury"])
+    absent = explained.join(last_match, ["player_key", "last_match_date_before_injury"])
     absences = absent.groupBy(name).agg(F.count_distinct(*ABSENCE_ID).alias("absences"))
     # NULL is a factor value of its own, so the join is null-safe.
     joined = appearances.join(absences, appearances[name].eqNullSafe(absences[name]), "left")

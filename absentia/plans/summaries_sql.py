@@ -206,7 +206,7 @@ labelled AS (
 ),
 long AS (
   SELECT 'venue_name' AS factor, venue_name AS value, positive FROM labelled
-  UNION ALL SELECT 'time_on_ground_band', CAST(time_on_ground_band AS VARCHAR), positive FROM labelled
+  UNION ALL SELECT 'time_on_ground_percentage', CAST(time_on_ground_band AS VARCHAR), positive FROM labelled
   UNION ALL SELECT 'player_position', player_position, positive FROM labelled
   UNION ALL SELECT 'prior_episodes', CAST(prior_episodes AS VARCHAR), positive FROM labelled
 ),

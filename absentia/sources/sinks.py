@@ -86,5 +86,11 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batchs
     df.write.jdbc(url, table, mode=mode, properties=props)
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    return spark.read.jdbc(url, table, properties=dict(properties or {}))
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              ranges: tuple[str, int, int, int] | None = None) -> DataFrame:
+    """A relational table; ``ranges`` (numeric column, its lower and upper bound, number of parts) reads it in parallel."""
+    if ranges is None:
+        return spark.read.jdbc(url, table, properties=dict(properties or {}))
+    column, low, high, parts = ranges
+    return spark.read.jdbc(url, table, column=column, lowerBound=low, upperBound=high, numPartitions=parts,
+                           properties=dict(properties or {}))
