@@ -9,6 +9,11 @@ in it, and a phrase is a run of windows with the same one.  Equal windows
 therefore always stand in phrases with equal k-grams, and suffixes have to be
 sorted only among those.  Phrases that recur unchanged, as in copied texts, are
 recognised by their hash and take no part in that.
+
+A line that stands in very many texts, each time with other text around it,
+gives more phrases with one k-gram than a task can sort.  The windows of such
+phrases are told apart by their hashes instead, which any number of tasks can
+share.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from absentia.llm.common import store, text_chunks
+from absentia.llm.common import among, store, text_chunks
 from absentia.llm.text_arrays import Substrings, mix
 from absentia.sources.tables import read_table
 
@@ -32,6 +37,8 @@ LENGTH = 100
 GRAM = 20
 #: Bytes of phrases whose suffixes are sorted together.
 SORT_BYTES = 1 << 21
+#: Phrases with one k-gram beyond which their windows are compared by hash.
+CROWD = SORT_BYTES // LENGTH
 
 _PHRASE = "key long, sub long, doc_id long, low long, high long, known boolean"
 
@@ -152,6 +159,47 @@ def _compare(rows: DataFrame, length: int) -> DataFrame:
     return rows.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc_id long, low long, high long")
 
 
+def _window_hashes(phrases: DataFrame, length: int) -> DataFrame:
+    """``hash, doc_id, place`` of each window of the phrases ``doc_id, low, bytes``."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, bounds in text_chunks(batch.column("bytes").cast(pa.large_binary()).view(pa.large_string())):
+                n_windows = np.diff(bounds) - length + 1
+                phrase = np.repeat(np.arange(len(n_windows)), n_windows)
+                offset = np.arange(len(phrase)) - (np.cumsum(n_windows) - n_windows)[phrase]
+                hashes = Substrings(data).grams(length)[bounds[phrase] + offset]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), pa.array(batch.column("doc_id").to_numpy()[first:last][phrase]),
+                     pa.array(batch.column("low").to_numpy()[first:last][phrase] + offset)], ["hash", "doc_id", "place"])
+
+    return phrases.select("doc_id", "low", "bytes").mapInArrow(windows, "hash long, doc_id long, place long")
+
+
+def _compare_crowds(phrases: DataFrame, length: int) -> DataFrame:
+    """What :func:`_compare` returns, for keys with any number of phrases: no task has to hold those of one key."""
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, place = (batch.column(name).to_numpy() for name in ("doc_id", "place"))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, join_ranges(doc, place, place))], ["doc_id", "low", "high"])
+
+    phrases = store(phrases, "crowds")
+    firsts = _window_hashes(phrases, length).groupBy("hash").agg(
+        F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+    # A join on a stored table, so that a window in very many phrases can be split.
+    firsts = store(firsts.where("n > 1").select("hash", "first"), "firsts")
+    again = _window_hashes(phrases, length).join(firsts, "hash").where(F.struct("doc_id", "place") > F.col("first"))
+    return again.select("doc_id", "place").mapInArrow(ranges, "doc_id long, low long, high long")
+
+
+def _with_bytes(docs: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
+    """``key, doc_id, low, bytes`` of the phrases ``key, doc_id, low, high``."""
+    of_doc = phrases.groupBy("doc_id").agg(F.collect_list(F.struct("key", "low", "high")).alias("phrases"))
+    cut = F.substring(F.col("text").cast("binary"), F.col("p.low").cast("int") + 1,
+                      (F.col("p.high") - F.col("p.low")).cast("int") + length)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(of_doc, "doc_id").select(
+        "doc_id", "text", F.explode("phrases").alias("p")).select("p.key", "doc_id", "p.low", cut.alias("bytes"))
+
+
 def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, low, high``: where in ``docs(doc_id, text)`` strings of ``length`` bytes begin that also begin earlier."""
     in_key = Window.partitionBy("key").orderBy("sub", "doc_id", "low")
@@ -159,12 +207,14 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     marked = _phrase_table(docs, length).withColumn("again", F.coalesce(F.lag("sub").over(in_key) == F.col("sub"), F.lit(
         False)) | F.col("known")).withColumn("several", F.first("sub").over(whole) != F.last("sub").over(whole))
     marked = store(marked.where("again or several").select("key", "doc_id", "low", "high", "again"), "phrases")
-    open_ = marked.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("key", "low", "high")).alias("open"))
-    cut = F.substring(F.col("text").cast("binary"), F.col("p.low").cast("int") + 1,
-                      (F.col("p.high") - F.col("p.low")).cast("int") + length)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(open_, "doc_id").select(
-        "doc_id", "text", F.explode("open").alias("p")).select("p.key", "doc_id", "p.low", cut.alias("bytes"))
-    return marked.where("again").select("doc_id", "low", "high").unionByName(_compare(texts, length))
+    open_ = marked.where("not again").select("key", "doc_id", "low", "high")
+    crowds = store(open_.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("key"), "keys")
+    found = marked.where("again").select("doc_id", "low", "high")
+    if not crowds.isEmpty():
+        crowded = open_.join(crowds, "key", "left_semi")
+        found = found.unionByName(_compare_crowds(_with_bytes(among(docs, crowded, "doc_id"), crowded, length), length))
+        open_ = open_.join(crowds, "key", "left_anti")
+    return found.unionByName(_compare(_with_bytes(docs, open_, length), length))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

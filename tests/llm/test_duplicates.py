@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from absentia.llm import repeated_text
 from absentia.llm.common import among, without
 from absentia.llm.embeddings import near_vectors
 from absentia.llm.groups import connected_components
@@ -88,13 +89,8 @@ def test_vectors_match_brute_force(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == want
 
 
-def test_repeats_match_brute_force(spark):
-    rng = random.Random(4)
-    base = "".join(rng.choice("abcdé 😀") for _ in range(600))
-    texts = [None, "", "ab" * 200, base, base]
-    for i in range(60):
-        parts = [base[(a := rng.randint(0, 500)):a + rng.randint(0, 200)] + str(i) for _ in range(3)]
-        texts.append("".join(parts))
+def without_repeats(texts):
+    """Bytes, removed bytes, spans and what is kept of each text, by comparing all strings of 100 bytes."""
     seen, want = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -105,9 +101,39 @@ def test_repeats_match_brute_force(spark):
             seen.add(data[a:a + 100])
         spans = sum(h and (k == 0 or not hit[k - 1]) for k, h in enumerate(hit))
         want[i] = (len(data), sum(hit), spans, bytes(c for c, h in zip(data, hit) if not h))
+    return want
+
+
+def kept_parts(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in remove_repeats(docs).collect()}
-    assert found == want
+    return {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in remove_repeats(docs).collect()}
+
+
+def test_repeats_match_brute_force(spark):
+    rng = random.Random(4)
+    base = "".join(rng.choice("abcdé 😀") for _ in range(600))
+    texts = [None, "", "ab" * 200, base, base]
+    for i in range(60):
+        parts = [base[(a := rng.randint(0, 500)):a + rng.randint(0, 200)] + str(i) for _ in range(3)]
+        texts.append("".join(parts))
+    assert kept_parts(spark, texts) == without_repeats(texts)
+
+
+def test_a_line_in_very_many_texts_is_not_sorted_in_one_task(spark, monkeypatch):
+    rng = random.Random(8)
+    line = "".join(rng.choice("abcdefgh ") for _ in range(130))
+    texts = ["".join(rng.choice("ijklmé") for _ in range(90)) + line[rng.randint(0, 40):]
+             + "".join(rng.choice("nopqr") for _ in range(90)) for _ in range(80)]
+    sorted_together, compare = [], repeated_text._compare
+
+    def watched(rows, length):
+        sorted_together.extend(r["count"] for r in rows.groupBy("key").count().collect())
+        return compare(rows, length)
+
+    monkeypatch.setattr(repeated_text, "_compare", watched)
+    monkeypatch.setattr(repeated_text, "CROWD", 10, raising=False)
+    assert kept_parts(spark, texts) == without_repeats(texts)
+    assert max(sorted_together, default=0) <= 10
 
 
 @pytest.mark.parametrize("operator, schema", [
