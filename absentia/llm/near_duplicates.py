@@ -2,10 +2,11 @@
 
 A text is the set of its word shingles.  Its MinHash values, read in several
 orders, place it in as many sorted orders of signatures, where similar sets
-share long prefixes.  Neighbours with a common prefix are candidates; where a
-prefix is shared by a crowd, a longer one is asked for, so the depth adapts to
-the region.  Candidates only say which texts have to meet: these are then
-compared on their full sets, and the links found there decide.
+share long prefixes.  Neighbours with a common prefix are candidates.  Where a
+prefix is shared by a crowd, such as texts made from one template, it tells too
+little; there, texts are candidates if they share one of their rarest shingles,
+which all similar enough sets do.  Candidates only say which texts have to meet:
+these are then compared on their full sets, and the links found there decide.
 
 Texts with equal sets are collapsed first and need no comparison.
 """
@@ -27,16 +28,18 @@ from absentia.sources.tables import read_table
 #: MinHash values of a signature, and orders in which they are read.
 VALUES = 64
 ORDERS = 24
-#: Length of a common prefix, in quiet and in crowded regions, and the texts that make a crowd.
-DEPTH, DEEP = 4, 8
+#: Length of a common prefix, and the texts that make a crowd.
+DEPTH = 4
 CROWD = 500
+#: Counters for how often shingles occur in crowds; shingles share them.
+COUNTERS = 1 << 22
 #: Texts compared at once.
 BLOCK = 400
 
 _rng = np.random.default_rng(11)
 _MULTIPLIERS = _rng.integers(0, 1 << 31, VALUES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 _ADDENDS = _rng.integers(0, 1 << 32, VALUES).astype(np.uint32)
-_PICKS = np.array([_rng.permutation(VALUES)[:DEEP] for _ in range(ORDERS)])
+_PICKS = np.array([_rng.permutation(VALUES)[:DEPTH] for _ in range(ORDERS)])
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,10 +71,10 @@ def signatures(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.column_stack([np.minimum.reduceat(short * a + b, at) for a, b in zip(_MULTIPLIERS, _ADDENDS)])
 
 
-def _prefixes(signature: np.ndarray, depth: int) -> np.ndarray:
-    """A hash of the first ``depth`` values of the signature in each order."""
+def _prefixes(signature: np.ndarray) -> np.ndarray:
+    """A hash of the first values of the signature in each order."""
     key = np.broadcast_to(np.arange(ORDERS, dtype=np.uint64) * np.uint64(97), (len(signature), ORDERS))
-    for i in range(depth):
+    for i in range(DEPTH):
         key = mix(key * np.uint64(31) + signature[:, _PICKS[:, i]].astype(np.uint64))
     return key.view(np.int64)
 
@@ -85,35 +88,82 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                 n = np.diff(starts)
                 some = np.flatnonzero(n)
                 total, mixed = np.zeros(len(n), np.uint64), np.zeros(len(n), np.uint64)
-                near, deep = (np.zeros((len(n), ORDERS), np.int64) for _ in range(2))
+                near = np.zeros((len(n), ORDERS), np.int64)
                 if len(some):
                     begins = np.append(starts[some], len(sets))
                     total[some] = np.add.reduceat(sets, begins[:-1])
                     mixed[some] = np.add.reduceat(mix(sets), begins[:-1])
-                    signature = signatures(sets, begins)
-                    near[some], deep[some] = _prefixes(signature, DEPTH), _prefixes(signature, DEEP)
-                lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), ORDERS).cast(pa.list_(pa.int64()))
-                         for x in (near, deep)]
+                    near[some] = _prefixes(signatures(sets, begins))
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(near.ravel()), ORDERS).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[first:last], pa.array(n), pa.array(total.view(np.int64)),
-                     pa.array(mixed.view(np.int64)), *lists],
-                    ["doc_id", "n_shingles", "total", "mixed", "near", "deep"])
+                     pa.array(mixed.view(np.int64)), lists],
+                    ["doc_id", "n_shingles", "total", "mixed", "near"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, total long, mixed long, near array<long>, deep array<long>")
+        sketch, "doc_id long, n_shingles long, total long, mixed long, near array<long>")
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Links ``a, b`` from each text to the first one with the same prefix, in every order."""
-    places = sketches.select("doc_id", F.explode(F.arrays_zip("near", "deep")).alias("p")).select(
-        "doc_id", "p.near", "p.deep")
+def rarest(sets: np.ndarray, starts: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """The rarest shingles of each set, by ``counts``: the shingle, its set, and if it is among the very rarest.
+
+    Let two sets have a Jaccard similarity of ``percent`` % or more.  Then the first shingle they share, in order of
+    rarity, is returned for both, and as one of the very rarest for the smaller set.  Shingles that occur once are
+    left out.
+    """
+    n = np.diff(starts)
+    of = np.repeat(np.arange(len(n)), n)
+    count = counts[sets % np.uint64(len(counts))]
+    order = np.lexsort((sets, count, of))
+    place = np.arange(len(sets)) - starts[of]
+    # Sets of n and of at most n shingles have at least the first number in common, the smaller one the second.
+    common, common_small = -(-percent * n // 100), -(-2 * percent * n // (100 + percent))
+    keep = (place <= (n - common)[of]) & (count[order] > 1)
+    return sets[order][keep], of[keep], (place <= (n - common_small)[of])[keep]
+
+
+def _crowd_candidates(docs: DataFrame, crowd: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that lead from each text of ``crowd(doc_id)`` to all that are similar enough."""
+    texts = among(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), crowd, "doc_id")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, _, data, bounds in text_chunks(batch.column("text")):
+                seen += np.bincount((shingles(data, bounds, size)[0] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["counter", "n"])
+
+    found = texts.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).where("n > 1").select(
+        F.col("counter").cast("int"), F.least("n", F.lit(65535)).cast("int").alias("n")).toArrow()
+    counts = np.ones(COUNTERS, np.uint16)
+    counts[found.column("counter").to_numpy()] = found.column("n").to_numpy()
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            for first, _, data, bounds in text_chunks(batch.column("text")):
+                shingle, text, very = rarest(*shingles(data, bounds, size), counts, percent)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingle.view(np.int64)), pa.array(ids[first + text]), pa.array(very)], ["shingle", "doc_id", "very"])
+
+    places = store(texts.mapInArrow(pick, "shingle long, doc_id long, very boolean").join(crowd, "doc_id", "left_semi"), "places")
+    # A join on stored tables, so that a shingle of very many texts can be split.
+    firsts = places.groupBy("shingle").agg(F.min(F.when(F.col("very"), F.col("doc_id"))).alias("first"), F.count(F.lit(1)).alias("n"))
+    firsts = store(firsts.where("n > 1 and first is not null").select("shingle", "first"), "firsts")
+    return places.join(firsts, "shingle").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+
+
+def _candidates(sketches: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a, b`` from each text to the first one with the same prefix, in every order, and those within crowds."""
+    places = sketches.select("doc_id", F.explode("near").alias("near"))
     regions = places.groupBy("near").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
     shared = store(places.join(store(regions.where("n > 1"), "regions"), "near"), "places")
-    crowds = shared.where(F.col("n") > CROWD)
-    firsts = store(crowds.groupBy("deep").agg(F.min("doc_id").alias("deep_first")), "crowds")
-    quiet = shared.where(F.col("n") <= CROWD).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    return quiet.unionByName(crowds.join(firsts, "deep").select(
-        F.col("doc_id").alias("a"), F.col("deep_first").alias("b"))).where("a != b").distinct()
+    links = shared.where(F.col("n") <= CROWD).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    crowd = store(shared.where(F.col("n") > CROWD).select("doc_id").distinct(), "crowd")
+    if not crowd.isEmpty():
+        links = links.unionByName(_crowd_candidates(docs, crowd, size, percent))
+    return links.where("a != b").distinct()
 
 
 def similar_pairs(sets: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
@@ -143,7 +193,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     same = ["n_shingles", "total", "mixed"]
     firsts = store(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "sets")
     distinct = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    clusters = connected_components(_candidates(distinct.dropDuplicates(["doc_id"])))
+    clusters = connected_components(_candidates(distinct.dropDuplicates(["doc_id"]), docs, size, percent))
     sizes = store(clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "sizes")
     clusters = store(clusters.join(sizes, "component"), "clusters")
     texts = among(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), clusters, "id").join(clusters, "id")

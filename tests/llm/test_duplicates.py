@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from absentia.llm import repeated_text
+from absentia.llm import near_duplicates as near, repeated_text
 from absentia.llm.common import among, without
 from absentia.llm.embeddings import near_vectors
 from absentia.llm.groups import connected_components
@@ -72,6 +72,19 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_no_pair_is_lost_in_a_crowd_of_texts_with_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near, "CROWD", 1)
+    template, texts = " ".join(f"t{i}" for i in range(75)), []
+    for i in range(200):
+        # 110 of 136 words in common: 80.9 %.  The third text shares the template alone.
+        shared = " ".join(f"s{i}_{k}" for k in range(35))
+        texts += [f"{template} {shared} " + " ".join(f"{c}{i}_{k}" for k in range(13)) for c in "ab"]
+        texts.append(f"{template} " + " ".join(f"c{i}_{k}" for k in range(45)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, 1, 80).collect()}
+    assert found == {i: i - (i % 3 == 1) for i in range(600)}
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((20, 32))
