@@ -13,6 +13,7 @@ from __future__ import annotations
 import html as entities
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ WINDOW = 5
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_TAG_BEGINS = re.compile(r"<[a-zA-Z/!?]")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 #: Elements whose content is no markup.
@@ -37,42 +39,83 @@ BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd",
           "ol", "p", "pre", "section", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul", *APART}
 #: Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in a class, id or role that mark an element as no article text.
-APART_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
-               "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "login", "masthead",
-               "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
-               "related", "replies", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
-               "subscribe", "toolbar", "widget"}
-
-
-def _is_apart(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in APART or tag == "header" and not in_article:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    names = " ".join("".join(m) for m in _MARKS.findall(attributes)).lower()
-    return bool(APART_NAMES.intersection(re.split(r"[^a-z]+", names))) or bool(_HIDDEN.search(attributes))
-
-
-def blocks(page: str) -> list[tuple[str, int, bool]]:
-    """The page's blocks in order: text, its length outside links or 0 if set apart, and if it is in an article."""
-    out: list[tuple[str, int, bool]] = []
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that end where one of the same kind begins in the same list, row or table: that kind, and what holds it.
+SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+            **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})), "tr": ({"tr"}, {"table"})}
+#: Elements that only their own end tags and those of the others here can end.
+FENCES = {"article", "main", "table", "tbody", "td", "tfoot", "th", "thead", "tr"}
+#: Classes, ids and roles of lists of comments or of other articles.
+LIST_NAMES = {"comment", "comments", "comment-list", "comments-area", "comments-section", "disqus", "disqus-thread",
+              "related", "related-articles", "related-posts", "replies", "sidebar"}
+#: Classes, ids and roles that mark an element as no article text.
+APART_NAMES = {"ad", "ad-banner", "ad-container", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb",
+               "breadcrumbs", "consent", "contentinfo", "cookie", "cookie-banner", "cookie-consent", "cookie-notice",
+               "cookies", "footer", "gdpr", "login", "main-nav", "masthead", "menu", "modal", "nav", "nav-menu", "navbar",
+               "navigation", "newsletter", "newsletter-signup", "notice", "pagination", "popup", "promo", "share",
+               "share-buttons", "sharing", "signup", "site-footer", "site-header", "social", "social-links",
+               "social-share", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "widget-area", *LIST_NAMES}
+
+
+class Element(NamedTuple):
+    """An open element.  ``mark`` says why it is set apart, if it is: "part", "list" or "name"."""
+    number: int
+    tag: str
+    mark: str
+
+
+class Block(NamedTuple):
+    """A block's text, its length outside links, the elements it is in, and if one of these is an article."""
+    text: str
+    length: int
+    around: tuple[Element, ...]
+    inside: bool
+
+
+def _mark(tag: str, attributes: str, in_article: bool) -> str:
+    if tag in APART and tag != "form" or tag == "header" and not in_article:
+        return "list" if tag in ("aside", "footer") else "part"
+    if tag in ("html", "body", "article", "main"):
+        return ""
+    if attributes and _HIDDEN.search(attributes):
+        return "part"
+    # The id of a heading is made from its text.
+    names = {name for m in _MARKS.findall(attributes) for name in re.split(r"[^a-z]+", "".join(m).lower())}
+    return "list" if names & LIST_NAMES else "name" if names & APART_NAMES or tag == "form" else ""
+
+
+def blocks(page: str) -> list[Block]:
+    """The page's blocks in order."""
+    out: list[Block] = []
     parts: list[str] = []
-    linked = articles = depth = links = 0
-    apart = ""  # the element that sets apart what it holds; depth counts those of its name within it
+    free: list[str] = []  # the parts outside links
+    stack: list[Element] = []
+    in_link, number = False, 0
+
+    def clean(pieces: list[str]) -> str:
+        return " ".join(entities.unescape("".join(pieces)).split())
 
     def close() -> None:
-        nonlocal linked
-        text = " ".join(entities.unescape("".join(parts)).split())
+        text = clean(parts)
         if text:
-            out.append((text, 0 if apart else max(0, len(text) - linked), articles > 0))
+            length = len(text) if len(free) == len(parts) else len(clean(free))
+            out.append(Block(text, length, tuple(stack), any(e.tag in ("article", "main") for e in stack)))
         parts.clear()
-        linked = 0
+        free.clear()
 
     def add(text: str) -> None:
-        nonlocal linked
         parts.append(text)
-        linked += len(text) if links else 0
+        if not in_link:
+            free.append(text)
+
+    def leave(tags: set[str], within: set[str]) -> None:
+        """End the innermost open element of these tags, and all in it, unless one of ``within`` is nearer."""
+        for i in range(len(stack) - 1, -1, -1):
+            if stack[i].tag in tags:
+                del stack[i:]
+                return
+            if stack[i].tag in within:
+                return
 
     at = 0
     while match := _TOKEN.search(page, at):
@@ -91,31 +134,49 @@ def blocks(page: str) -> list[tuple[str, int, bool]]:
         elif tag in ("br", "wbr"):
             add(" " if tag == "br" else "")
         if tag == "a":
-            links = 0 if end else 1
+            in_link = not end
+        if end:
+            if tag not in ("html", "body"):
+                leave({tag}, set() if tag in FENCES else FENCES if tag in BLOCKS else BLOCKS)
+            continue
+        if tag in BLOCKS:
+            leave({"p"}, BLOCKS - {"p"})
+        if tag in SIBLINGS:
+            leave(*SIBLINGS[tag])
+        if tag in VOID:
+            continue
         if tag in ("article", "main"):
             # An article is never inside an unclosed menu or advert.
-            if not end and apart and apart != "aside":
-                apart, depth = "", 0
-            articles = max(0, articles + (-1 if end else 1))
-        elif apart:
-            if tag == apart:
-                depth += -1 if end else 1
-                if not depth:
-                    apart = ""
-        elif not end and tag not in VOID and _is_apart(tag, attributes, articles > 0):
+            stack[:] = [e if e.tag == "aside" else e._replace(mark="") for e in stack]
+        mark = _mark(tag, attributes, any(e.tag in ("article", "main") for e in stack))
+        if mark:
             close()
-            apart, depth = tag, 1
-    add(page[at:] if "<" not in page[at:] else page[at:page.index("<", at)])
+        if mark or tag in BLOCKS:
+            number += 1
+            stack.append(Element(number, tag, mark))
+        elif tag != "a":
+            stack.append(Element(0, tag, ""))
+    rest = _TAG_BEGINS.search(page, at)
+    add(page[at:rest.start() if rest else len(page)])
     close()
     return out
 
 
+def _set_apart(found: list[Block]) -> list[bool]:
+    """Which blocks are no article text."""
+    return [any(e.mark for e in block.around) for block in found]
+
+
 def main_text(page: str | None, window: int = WINDOW) -> str:
     """The main text of a page, its blocks joined by an empty line; empty if it has none."""
     found = blocks(page or "")
-    if any(inside and n for _, n, inside in found):
-        found = [(text, n if inside else 0, inside) for text, n, inside in found]
-    lengths = np.array([n for _, n, _ in found])
+    apart = _set_apart(found)
+    lengths = np.array([0 if out else block.length for block, out in zip(found, apart)], int)
+    inside = np.array([block.inside for block in found], bool)
+    articles = bool(lengths[inside].any())
+    if articles:
+        apart = [out or not block.inside for block, out in zip(found, apart)]
+        lengths[~inside] = 0
     if not lengths.any():
         return ""
     # near[i]: text in the window of blocks around block i.
@@ -123,11 +184,14 @@ def main_text(page: str | None, window: int = WINDOW) -> str:
         len(lengths), lengths.sum())
     # Surges and dives: where the window's text rises from nothing and where it falls back.
     some = np.concatenate(([0], near > 0, [0])).astype(int)
-    surges, dives = np.flatnonzero(np.diff(some) > 0), np.flatnonzero(np.diff(some) < 0)
-    stretches = list(zip(surges, dives))
-    if not any(inside for _, _, inside in found):
+    stretches = []
+    for surge, dive in zip(np.flatnonzero(np.diff(some) > 0), np.flatnonzero(np.diff(some) < 0)):
+        texts = surge + np.flatnonzero(lengths[surge:dive])
+        first = texts[0]
+        stretches.append((first, texts[-1] + 1))
+    if not articles:
         stretches = [max(stretches, key=lambda s: lengths[s[0]:s[1]].sum())]
-    return "\n\n".join(found[i][0] for first, last in stretches for i in range(first, last) if lengths[i])
+    return "\n\n".join(found[i].text for first, last in stretches for i in range(first, last) if lengths[i])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

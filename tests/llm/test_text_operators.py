@@ -85,6 +85,15 @@ def test_pages_keep_only_the_article(spark):
     assert [(r["page_id"], r["n_chars"]) for r in rows] == [(1, 32), (2, 0), (3, 0)]
 
 
+LINE = "Some plain words of the text, long enough to count. "
+
+
+def test_pages_need_no_end_tags():
+    assert main_text('<div><p>One<p class="promo">Buy<p>Two<p>Three, x < 3 and more') == "One\n\nTwo\n\nThree, x < 3 and more"
+    assert main_text('<ul><li>One<li class="ad">Buy<li>Two</ul><table><tr><td class="ad">Buy<td>Three<tr><td>Four</table>') == \
+        "One\n\nTwo\n\nThree\n\nFour"
+
+
 def test_language_is_told_apart(spark):
     parts = {"x": ["bal", "dor", "min"], "y": ["ësh", "tük", "vöö"]}
     rng = random.Random(6)
