@@ -23,6 +23,8 @@ from absentia.sources.tables import read_table
 
 #: Blocks in a sliding window.
 WINDOW = 5
+#: Characters outside links from which an element can be the main text in spite of its name.
+LONG = 1000
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -80,7 +82,8 @@ def _mark(tag: str, attributes: str, in_article: bool) -> str:
     if attributes and _HIDDEN.search(attributes):
         return "part"
     # The id of a heading is made from its text.
-    names = {name for m in _MARKS.findall(attributes) for name in re.split(r"[^a-z]+", "".join(m).lower())}
+    names = {name for m in _MARKS.finditer(attributes) if tag not in HEADINGS or m[0][:2].lower() != "id"
+             for name in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()}
     return "list" if names & LIST_NAMES else "name" if names & APART_NAMES or tag == "form" else ""
 
 
@@ -163,8 +166,14 @@ def blocks(page: str) -> list[Block]:
 
 
 def _set_apart(found: list[Block]) -> list[bool]:
-    """Which blocks are no article text."""
-    return [any(e.mark for e in block.around) for block in found]
+    """Which blocks are no article text.  Names don't count for an element with most of the page's text, if that is long."""
+    held: dict[int, int] = {}
+    for block in found:
+        for e in block.around:
+            if e.mark == "name":
+                held[e.number] = held.get(e.number, 0) + block.length
+    least = max(LONG, sum(block.length for block in found) / 2)
+    return [any(e.mark and held.get(e.number, 0) < least for e in block.around) for block in found]
 
 
 def main_text(page: str | None, window: int = WINDOW) -> str:

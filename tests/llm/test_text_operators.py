@@ -88,6 +88,13 @@ def test_pages_keep_only_the_article(spark):
 LINE = "Some plain words of the text, long enough to count. "
 
 
+def test_pages_keep_parts_whose_names_only_hold_a_marked_word():
+    page = ('<div class="content has-sidebar"><section id="related-work"><h2 class="title" id="related">Past</h2><p>One</p></section>'
+            '<div class="elementor-widget"><p>Two</p></div><div class="ad">Buy</div></div>')
+    assert main_text(page) == "Past\n\nOne\n\nTwo"
+    assert main_text(f'<div class="widget"><p>{LINE * 30}</p></div><p>End</p>').startswith(LINE)
+
+
 def test_pages_need_no_end_tags():
     assert main_text('<div><p>One<p class="promo">Buy<p>Two<p>Three, x < 3 and more') == "One\n\nTwo\n\nThree, x < 3 and more"
     assert main_text('<ul><li>One<li class="ad">Buy<li>Two</ul><table><tr><td class="ad">Buy<td>Three<tr><td>Four</table>') == \
