@@ -77,7 +77,7 @@ class Block(NamedTuple):
 def _mark(tag: str, attributes: str, in_article: bool) -> str:
     if tag in APART and tag != "form" or tag == "header" and not in_article:
         return "list" if tag in ("aside", "footer") else "part"
-    if tag in ("html", "body", "article", "main"):
+    if tag in ("html", "body"):
         return ""
     if attributes and _HIDDEN.search(attributes):
         return "part"
@@ -150,7 +150,7 @@ def blocks(page: str) -> list[Block]:
             continue
         if tag in ("article", "main"):
             # An article is never inside an unclosed menu or advert.
-            stack[:] = [e if e.tag == "aside" else e._replace(mark="") for e in stack]
+            stack[:] = [e if e.mark == "list" else e._replace(mark="") for e in stack]
         mark = _mark(tag, attributes, any(e.tag in ("article", "main") for e in stack))
         if mark:
             close()
@@ -182,10 +182,15 @@ def main_text(page: str | None, window: int = WINDOW) -> str:
     apart = _set_apart(found)
     lengths = np.array([0 if out else block.length for block, out in zip(found, apart)], int)
     inside = np.array([block.inside for block in found], bool)
-    articles = bool(lengths[inside].any())
+    # Articles are the main text if they hold most of it.  Otherwise several are teasers or the like; one is kept with the rest.
+    articles = 2 * lengths[inside].sum() > lengths.sum()
     if articles:
         apart = [out or not block.inside for block, out in zip(found, apart)]
         lengths[~inside] = 0
+    elif len({next(e.number for e in block.around if e.tag in ("article", "main"))
+              for block, n in zip(found, lengths) if block.inside and n}) > 1:
+        apart = [out or block.inside for block, out in zip(found, apart)]
+        lengths[inside] = 0
     if not lengths.any():
         return ""
     # near[i]: text in the window of blocks around block i.

@@ -95,6 +95,16 @@ def test_pages_keep_parts_whose_names_only_hold_a_marked_word():
     assert main_text(f'<div class="widget"><p>{LINE * 30}</p></div><p>End</p>').startswith(LINE)
 
 
+def test_pages_tell_articles_from_teasers_and_comments():
+    teasers = "<article><p>Teaser</p></article>" * 3
+    assert main_text(f"<div><p>{LINE}</p><p>{LINE}</p></div>{teasers}") == "\n\n".join([LINE.strip()] * 2)
+    assert main_text(f"<article><p>Short</p></article><div><p>{LINE}</p></div>") == f"Short\n\n{LINE.strip()}"
+    assert main_text(f"<main><p>Short</p><article><p>Text</p></article></main><div><p>{LINE}</p></div>").startswith("Short\n\nText")
+    comments = f'<div id="comments"><article class="comment"><p>{LINE * 9}</p></article></div>'
+    assert main_text(f"<div><p>Main</p></div>{comments}") == "Main"
+    assert main_text(f'<div><p>Main</p></div><article class="comment"><p>{LINE * 9}</p></article>') == "Main"
+
+
 def test_pages_need_no_end_tags():
     assert main_text('<div><p>One<p class="promo">Buy<p>Two<p>Three, x < 3 and more') == "One\n\nTwo\n\nThree, x < 3 and more"
     assert main_text('<ul><li>One<li class="ad">Buy<li>Two</ul><table><tr><td class="ad">Buy<td>Three<tr><td>Four</table>') == \
