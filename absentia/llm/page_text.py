@@ -176,6 +176,12 @@ def _set_apart(found: list[Block]) -> list[bool]:
     return [any(e.mark and held.get(e.number, 0) < least for e in block.around) for block in found]
 
 
+def _containers(block: Block) -> set[int]:
+    """The two elements around the one whose text the block is; the page itself counts only if it is the nearer."""
+    around = [e for e in block.around if e.number][:-1][-2:]
+    return {e.number for e in around if e.tag not in ("html", "body") or e is around[-1]}
+
+
 def main_text(page: str | None, window: int = WINDOW) -> str:
     """The main text of a page, its blocks joined by an empty line; empty if it has none."""
     found = blocks(page or "")
@@ -204,7 +210,11 @@ def main_text(page: str | None, window: int = WINDOW) -> str:
         first = texts[0]
         stretches.append((first, texts[-1] + 1))
     if not articles:
-        stretches = [max(stretches, key=lambda s: lengths[s[0]:s[1]].sum())]
+        # Links or adverts in its midst part the main text, but its parts stay in one container.
+        first, last = max(stretches, key=lambda s: lengths[s[0]:s[1]].sum())
+        home = set().union(*(_containers(found[i]) for i in range(first, last) if lengths[i]))
+        stretches = [(a, b) for a, b in stretches if a == first or any(
+            home & _containers(found[i]) for i in range(a, b) if lengths[i])]
     return "\n\n".join(found[i].text for first, last in stretches for i in range(first, last) if lengths[i])
 
 

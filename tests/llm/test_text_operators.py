@@ -105,6 +105,12 @@ def test_pages_tell_articles_from_teasers_and_comments():
     assert main_text(f'<div><p>Main</p></div><article class="comment"><p>{LINE * 9}</p></article>') == "Main"
 
 
+def test_pages_keep_text_on_both_sides_of_links():
+    links = "<ul>" + '<li><a href="/">link</a></li>' * 9 + "</ul>"
+    page = f"<body><div><p>{LINE}</p>{links}<p>After</p></div>{links}<div><div><p>Imprint</p></div></div></body>"
+    assert main_text(page) == f"{LINE.strip()}\n\nAfter"
+
+
 def test_pages_need_no_end_tags():
     assert main_text('<div><p>One<p class="promo">Buy<p>Two<p>Three, x < 3 and more') == "One\n\nTwo\n\nThree, x < 3 and more"
     assert main_text('<ul><li>One<li class="ad">Buy<li>Two</ul><table><tr><td class="ad">Buy<td>Three<tr><td>Four</table>') == \
