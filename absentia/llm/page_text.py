@@ -5,7 +5,7 @@ and headings.  Blocks in parts that are never article text (menus, forms,
 adverts, comments and the like) and text inside links count as length 0.  Sums
 of these lengths over sliding windows of blocks rise where the main text
 begins (the surge) and fall to nothing where it ends (the dive); what lies
-between is kept.
+between is kept, but for the parts set apart.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ LONG = 1000
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_HREF = re.compile(r"(?:^|\s)href\s*=", re.I)
 _TAG_BEGINS = re.compile(r"<[a-zA-Z/!?]")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
@@ -137,7 +138,7 @@ def blocks(page: str) -> list[Block]:
         elif tag in ("br", "wbr"):
             add(" " if tag == "br" else "")
         if tag == "a":
-            in_link = not end
+            in_link = not end and bool(_HREF.search(attributes))
         if end:
             if tag not in ("html", "body"):
                 leave({tag}, set() if tag in FENCES else FENCES if tag in BLOCKS else BLOCKS)
@@ -208,6 +209,9 @@ def main_text(page: str | None, window: int = WINDOW) -> str:
     for surge, dive in zip(np.flatnonzero(np.diff(some) > 0), np.flatnonzero(np.diff(some) < 0)):
         texts = surge + np.flatnonzero(lengths[surge:dive])
         first = texts[0]
+        # A heading may be a link as a whole.
+        while first and not apart[first - 1] and found[first - 1].around and found[first - 1].around[-1].tag in HEADINGS:
+            first -= 1
         stretches.append((first, texts[-1] + 1))
     if not articles:
         # Links or adverts in its midst part the main text, but its parts stay in one container.
@@ -215,7 +219,7 @@ def main_text(page: str | None, window: int = WINDOW) -> str:
         home = set().union(*(_containers(found[i]) for i in range(first, last) if lengths[i]))
         stretches = [(a, b) for a, b in stretches if a == first or any(
             home & _containers(found[i]) for i in range(a, b) if lengths[i])]
-    return "\n\n".join(found[i].text for first, last in stretches for i in range(first, last) if lengths[i])
+    return "\n\n".join(found[i].text for first, last in stretches for i in range(first, last) if not apart[i])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -88,6 +88,12 @@ def test_pages_keep_only_the_article(spark):
 LINE = "Some plain words of the text, long enough to count. "
 
 
+def test_pages_keep_text_in_links_and_after_anchors():
+    page = ('<article><h2><a href="/t">Title</a></h2><p>One<p><a href="/x">All a link</a><p>Go <a href="/y">\n        there\n'
+            '      </a><p><a name="s1">Two<p>Three</article>')
+    assert main_text(page) == "Title\n\nOne\n\nAll a link\n\nGo there\n\nTwo\n\nThree"
+
+
 def test_pages_keep_parts_whose_names_only_hold_a_marked_word():
     page = ('<div class="content has-sidebar"><section id="related-work"><h2 class="title" id="related">Past</h2><p>One</p></section>'
             '<div class="elementor-widget"><p>Two</p></div><div class="ad">Buy</div></div>')
