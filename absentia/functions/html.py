@@ -9,7 +9,8 @@ Rules:
 
 * tables are numbered in the order their start tags appear;
 * a ``tr`` belongs to the nearest (innermost) open table; a new ``tr``
-  closes an open one, and a ``td`` outside any ``tr`` opens a row;
+  closes an open one, and a ``td`` outside any ``tr`` is ignored;
+* a table's title is the last ``h2`` heading before its start tag;
 * only ``td`` elements are cells (``th`` is skipped); a new ``td`` or ``th``
   closes an open ``td``;
 * a cell's text is all text inside it, nested elements included, with
@@ -24,10 +25,11 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # array<array<array<string>>>: tables -> rows -> cell texts.
 TABLES_TYPE = ArrayType(ArrayType(ArrayType(StringType())))
+TITLED_TYPE = StructType([StructField("titles", ArrayType(StringType())), StructField("tables", TABLES_TYPE)])
 
 # Ship this module's code with the UDF, so Python workers need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,6 +40,9 @@ class _TableCollector(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tables: list[list[list[list[str]]]] = []
         self._stack: list[dict] = []  # open tables, innermost last
+        self.titles: list[list[str] | None] = []  # of each table, the pieces of its heading
+        self._heading: list[str] | None = None
+        self._in_heading = False
 
     def _close_cell(self, table: dict) -> None:
         table["cell"] = None
@@ -46,8 +51,12 @@ class _TableCollector(HTMLParser):
         if tag == "table":
             rows: list = []
             self.tables.append(rows)
+            self.titles.append(self._heading)
+            self._in_heading = False
             self._stack.append({"rows": rows, "row": None, "cell": None})
             return
+        if tag == "h2":
+            self._heading, self._in_heading = [], True
         if not self._stack:
             return
         table = self._stack[-1]
@@ -66,6 +75,8 @@ class _TableCollector(HTMLParser):
             self._close_cell(table)
 
     def handle_endtag(self, tag):
+        if tag == "h2":
+            self._in_heading = False
         if not self._stack:
             return
         table = self._stack[-1]
@@ -78,22 +89,38 @@ class _TableCollector(HTMLParser):
             self._close_cell(table)
 
     def handle_data(self, data):
+        if self._in_heading:
+            self._heading.append(data)
         for table in self._stack:
             if table["cell"] is not None:
                 table["cell"].append(data)
 
 
-def page_tables(html: str | None) -> list[list[list[str]]]:
-    """All tables of one page as ``tables -> rows -> cell texts``."""
+def titled_page_tables(html: str | None) -> list[tuple[str | None, list[list[str]]]]:
+    """Title and ``rows -> cell texts`` of each table of one page; without a heading before it the title is None."""
     if not html:
         return []
     parser = _TableCollector()
     parser.feed(html)
     parser.close()
-    return [[["".join(cell).strip() for cell in row] for row in table] for table in parser.tables]
+    return [(None if title is None else "".join(title).strip(), [["".join(cell).strip() for cell in row] for row in table])
+            for title, table in zip(parser.titles, parser.tables)]
+
+
+def page_tables(html: str | None) -> list[list[list[str]]]:
+    """All tables of one page as ``tables -> rows -> cell texts``."""
+    return [table for _, table in titled_page_tables(html)]
 
 
 @pandas_udf(TABLES_TYPE)
 def html_tables(html: pd.Series) -> pd.Series:
     """Vectorised ``page_tables`` over a batch of pages."""
     return html.map(page_tables)
+
+
+@pandas_udf(TITLED_TYPE)
+def titled_html_tables(html: pd.Series) -> pd.DataFrame:
+    """Tables as in ``html_tables``, with the title of each, in one pass over the pages."""
+    pages = [titled_page_tables(page) for page in html]
+    return pd.DataFrame({"titles": [[title for title, _ in page] for page in pages],
+                         "tables": [[table for _, table in page] for page in pages]})

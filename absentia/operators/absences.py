@@ -53,16 +53,18 @@ def year_start(since: str) -> str:
     return dt.date.fromisoformat(since).replace(month=1, day=1).isoformat()
 
 
-def round_ordinals(apps: DataFrame, since: str = DEFAULT_SINCE, on_error: str = "fail") -> DataFrame:
+def round_ordinals(apps: DataFrame, since: str = DEFAULT_SINCE, on_error: str = "fail",
+                   last_rounds: DataFrame | None = None) -> DataFrame:
     """Appearances on or after ``since`` with ``season`` and ``round_ordinal``.
 
     ``apps`` should hold every appearance from the start of ``since``'s year
-    (the season's last round needs them); earlier rows are ignored.
+    (the season's last round needs them); earlier rows are ignored.  Pass
+    ``last_rounds`` (see :func:`season_last_round`) when it holds fewer.
     """
     cutoff = dt.date.fromisoformat(since)
     this_year = apps.where(F.col("match_date") >= F.lit(dt.date.fromisoformat(year_start(since))))
     # One row per calendar year: bounded by the calendar, safe to broadcast.
-    last_rounds = F.broadcast(season_last_round(this_year))
+    last_rounds = F.broadcast(season_last_round(this_year) if last_rounds is None else last_rounds)
     recent = this_year.where(F.col("match_date") >= F.lit(cutoff)).withColumn("season", season_of_date("match_date"))
     return recent.join(last_rounds, "season", "left").withColumn(
         "round_ordinal", round_ordinal("match_round", "last_round", on_error)
@@ -74,7 +76,7 @@ def _player_season_window():
 
 
 def absences(apps: DataFrame, since: str = DEFAULT_SINCE, count: str = "inclusive", on_error: str = "fail",
-             extra: list[str] | None = None) -> DataFrame:
+             extra: list[str] | None = None, last_rounds: DataFrame | None = None) -> DataFrame:
     """Returns after skipped rounds, one row per return match.
 
     Columns: ``player_full_name, player_team, last_match_date_before_injury,
@@ -89,7 +91,7 @@ def absences(apps: DataFrame, since: str = DEFAULT_SINCE, count: str = "inclusiv
         apps = apps.withColumn("player_id", F.lit(None).cast("string"))
     # Exact copies of an appearance never open or change a return, so they are
     # dropped in a partial (map-side) aggregate before the window's shuffle.
-    ordered = round_ordinals(apps, since, on_error).dropDuplicates()
+    ordered = round_ordinals(apps, since, on_error, last_rounds).dropDuplicates()
     w = _player_season_window()
     flagged = ordered.withColumns({
         "prev_round": F.lag("round_ordinal").over(w),

@@ -81,21 +81,21 @@ def overlap_self_join(df: DataFrame, key: str, lo: str, hi: str, distinct_by: st
 
 
 def attribute(absences: DataFrame, episodes: DataFrame, strict: bool = True,
-              bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+              bucket_days: int = DEFAULT_BUCKET_DAYS, extra: list[str] | None = None) -> DataFrame:
     """Pair each absence with every episode inside it (player keys equal).
 
     Eleven columns: the episode's player and injury, the absence's team,
-    dates, rounds and days; plus ``player_key`` and, when the episodes carry
-    it, ``injury_key``.  An absence with two episodes gives two rows with the
+    dates, rounds and days; plus ``player_key``, the ``extra`` columns of the
+    absences and, when the episodes carry it, ``injury_key``.  An absence with two episodes gives two rows with the
     same duration; unpaired absences and episodes give nothing.
     """
     a = absences.select(
         "player_key", "player_team", "return_date", "last_match_date_before_injury", "return_round",
-        "days_between_matches", "rounds_missed",
+        "days_between_matches", "rounds_missed", *(extra or []),
     )
     keep = ["injury_key"] if "injury_key" in episodes.columns else []
     e = episodes.select("player_key", "player", "injury_group", "injury", "min_updated_date", "max_updated_date",
                         *keep)
     joined = contains_join(a, e, "player_key", ("last_match_date_before_injury", "return_date"),
                            ("min_updated_date", "max_updated_date"), strict, bucket_days)
-    return joined.select(*ATTRIBUTION_COLUMNS, "player_key", *keep)
+    return joined.select(*ATTRIBUTION_COLUMNS, "player_key", *keep, *(extra or []))

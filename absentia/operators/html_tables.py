@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from absentia.functions.columns import label_value, parse_long_date
-from absentia.functions.html import html_tables
+from absentia.functions.html import html_tables, titled_html_tables
 
 REPORT_CELLS = ("player", "injury", "estimated_return_time")
 
@@ -66,6 +66,13 @@ def with_tables(pages: DataFrame, html: str = "html", keep: list[str] | None = N
     return pages.select(*keep, table_summaries(html_tables(F.col(html))).alias("tables"))
 
 
+def with_titled_tables(pages: DataFrame, keep: list[str], html: str = "html") -> DataFrame:
+    """As ``with_tables``; each table also has its ``title``, the last heading before it in the page, or NULL."""
+    parsed = pages.select(*keep, titled_html_tables(F.col(html)).alias("page"))
+    return parsed.select(*keep, F.zip_with(table_summaries(F.col("page.tables")), F.col("page.titles"),
+                                           lambda table, title: table.withField("title", title)).alias("tables"))
+
+
 def table_rows(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:
     """One row per ``tr`` of every table: ``table_idx, row_idx, n_rows, cells`` (``td`` texts only)."""
     keep = keep if keep is not None else [c for c in pages.columns if c != html]
@@ -89,21 +96,26 @@ def rejected_tables(parsed: DataFrame, keep: list[str]) -> DataFrame:
     return bad.select(*keep, "t.table_idx", "t.reason")
 
 
-def report_rows(parsed: DataFrame, keep: list[str], stamp: Column | None = None) -> DataFrame:
+def report_rows(parsed: DataFrame, keep: list[str], stamp: Column | None = None,
+                of_table: list[str] | None = None) -> DataFrame:
     """Body rows of accepted tables as typed reports.
 
     ``index`` numbers the page's kept rows from 0 in document order; cells 1
     to 3 become ``player, injury, estimated_return_time`` (extra cells are
     ignored); ``updated_date`` is the table's footer date; ``upload_timestamp``
-    is ``stamp`` (default: ``current_timestamp()``).
+    is ``stamp`` (default: ``current_timestamp()``).  ``of_table`` names fields of the table, such as its
+    ``title``, that each of its rows gets as well.
     """
+    of_table = of_table or []
     kept = F.filter("tables", lambda t: t["reason"].isNull())
     body = F.flatten(F.transform(
-        kept, lambda t: F.transform(t["body"], lambda r: F.struct(r.alias("cells"), t["updated_date"].alias("d")))
+        kept, lambda t: F.transform(t["body"], lambda r: F.struct(
+            r.alias("cells"), t["updated_date"].alias("d"), *[t[c].alias(c) for c in of_table]))
     ))
     rows = parsed.select(*keep, F.posexplode(body).alias("index", "r"))
     cells = [F.get(F.col("r.cells"), i).alias(name) for i, name in enumerate(REPORT_CELLS)]
     return rows.select(
         *keep, F.col("index").cast("long").alias("index"), *cells, F.col("r.d").alias("updated_date"),
         (stamp if stamp is not None else F.current_timestamp()).alias("upload_timestamp"),
+        *[F.col(f"r.{c}") for c in of_table],
     )

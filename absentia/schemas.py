@@ -63,6 +63,8 @@ ATTRIBUTION_SCHEMA = StructType([
     StructField("max_updated_date", DateType()),
 ])
 
+CLUB_ATTRIBUTION_SCHEMA = StructType([StructField("player_id", StringType())] + ATTRIBUTION_SCHEMA.fields)
+
 # Statistics that are whole numbers, in table order, between the derived
 # efficiency column and the other doubles (see CLEAN_STATS_LAYOUT).
 _COUNTS_A = ["player_height_cm", "player_weight_kg", "kicks", "marks", "handballs", "disposals",

@@ -74,7 +74,7 @@ def swap_partitions(df: DataFrame, name: str, partition: str, values: list[str])
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
         spark.sql(f"ALTER TABLE {_quoted(name)} ADD COLUMNS ({columns})")
     df.write.partitionBy(partition).parquet(folder)
-    stored = spark.read.parquet(folder).select(
+    stored = spark.read.schema(df.schema).parquet(folder).select(
         F.col(partition).cast("string").alias("value"), F.regexp_replace(
             F.col("_metadata.file_path"), "/[^/]*$", "").alias("folder")).distinct()
     written = dict(tuple(r) for r in stored.collect())

@@ -9,6 +9,7 @@ final copy is not atomic, so readers should not run during it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -51,9 +52,14 @@ def create_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 def replace_table(df: DataFrame, path: str, schema: StructType, partition_by: list[str] | None = None) -> None:
     """Full refresh with a fixed schema; a rebuild that fails leaves the old contents as they were.
 
-    The new rows are computed and stored in full before the old ones are touched.
+    Where there is an old table, the new rows are computed and stored in full before it is touched.
     """
-    put_in_place(stage(df, schema), path, partition_by)
+    try:
+        create_table(conform(df, schema), path, partition_by)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        put_in_place(stage(df, schema), path, partition_by)
 
 
 def stage(df: DataFrame, schema: StructType) -> DataFrame:
