@@ -33,6 +33,14 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or with underscores added a name that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the cluster's shared folder and read it back.
 
@@ -43,18 +51,18 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _possible(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """``rows`` with ``_possible``, true for each row whose ``key`` is in ``ids`` and for few others.
+def _possible(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, str]:
+    """``rows`` with a new column, and its name: true for each row whose ``key`` is in ``ids`` and for few others.
 
     The ids are folded into a bitmap of :data:`FILTER_BITS`, a broadcast of bounded size however many they are.
     """
+    spot, word, bits, possible = (unused(rows, c) for c in ("_slot", "_word", "_bits", "_possible"))
     slot = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(FILTER_BITS))
-    marks = ids.select(slot.alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(_slot & 63 AS int)))").alias("_bits"))
-    found = rows.withColumn("_slot", slot).withColumn("_word", F.shiftright("_slot", 6)).join(
-        F.broadcast(marks), "_word", "left")
-    bit = F.getbit("_bits", F.col("_slot").bitwiseAND(F.lit(63)).cast("int"))
-    return found.withColumn("_possible", F.coalesce(bit == 1, F.lit(False))).drop("_slot", "_word", "_bits")
+    marks = ids.select(slot.alias("_slot")).groupBy(F.shiftright("_slot", 6).alias(word)).agg(
+        F.expr("bit_or(shiftleft(1L, cast(_slot & 63 AS int)))").alias(bits))
+    found = rows.withColumn(spot, slot).withColumn(word, F.shiftright(spot, 6)).join(F.broadcast(marks), word, "left")
+    bit = F.getbit(bits, F.col(spot).bitwiseAND(F.lit(63)).cast("int"))
+    return found.withColumn(possible, F.coalesce(bit == 1, F.lit(False))).drop(spot, word, bits), possible
 
 
 def among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
@@ -63,14 +71,15 @@ def among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     Placed before a join with ``ids``, it saves moving the texts that find no partner.  Beyond some tens of millions
     of ids it lets more and more rows pass, which costs time but changes no result.
     """
-    return _possible(rows, ids, key).where("_possible").drop("_possible")
+    marked, possible = _possible(rows, ids, key)
+    return marked.where(F.col(possible)).drop(possible)
 
 
 def without(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is not in ``ids``; only rows that may be among them are moved to find out."""
-    marked = _possible(rows, ids, key)
-    stay = marked.where("not _possible")
-    return stay.unionByName(marked.where("_possible").join(ids, key, "left_anti")).select(rows.columns)
+    marked, possible = _possible(rows, ids, key)
+    stay = marked.where(~F.col(possible))
+    return stay.unionByName(marked.where(F.col(possible)).join(ids, key, "left_anti")).select(rows.columns)
 
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

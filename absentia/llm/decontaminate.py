@@ -29,6 +29,11 @@ def words_of(text: Column, lower=lower_ascii) -> Column:
     return F.coalesce(F.array_remove(F.split(lower(text), BREAK), ""), F.array().cast("array<string>"))
 
 
+def folded(text: Column) -> Column:
+    """``text`` in lower case, alike for a word alone and within a text: a sigma at the end of a word is a plain one."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def runs(words: Column, length: int, make) -> Column:
     """``make(run)`` for each run of ``length`` consecutive words, in order."""
     starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))
@@ -61,18 +66,18 @@ def contamination(docs: DataFrame, items: DataFrame, span: int = SPAN, gram: int
     short = sorted(r[0] for r in own.where(F.col("length") < span).select("length").distinct().collect())
 
     # Fingerprints lower all letters, which is much faster than lowering A-Z alone and can only add pairs.
-    folded = F.transform("item_words", lambda w: F.lower(w))
+    lowered = F.transform("item_words", folded)
 
     def marks(words: Column, lengths: list[int]) -> Column:
         parts = [fingerprints(words, gram, span - gram + 1)] + [fingerprints(words, n, 1) for n in lengths]
         return F.concat(*parts) if lengths else parts[0]
 
-    item_marks = F.when(F.col("length") < span, F.array(F.xxhash64(folded))).otherwise(
-        bind(folded, lambda w: marks(w, [])))
+    item_marks = F.when(F.col("length") < span, F.array(F.xxhash64(lowered))).otherwise(
+        bind(lowered, lambda w: marks(w, [])))
     keys = store(own.select(F.explode(item_marks).alias("mark"), F.xxhash64("item_id", "item_words").alias("item"))
                  .distinct(), "benchmark-marks")
     doc_marks = docs.select("doc_id", F.explode(
-        bind(words_of(F.col("text"), F.lower), lambda w: marks(w, short))).alias("mark"))
+        bind(words_of(F.col("text"), folded), lambda w: marks(w, short))).alias("mark"))
     pairs = doc_marks.join(keys, "mark").select("doc_id", "item").distinct()
     near = pairs.join(own.withColumn("item", F.xxhash64("item_id", "item_words")), "item").groupBy("doc_id").agg(
         F.collect_list(F.struct("item_id", "item_words", "length")).alias("near"))

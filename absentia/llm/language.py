@@ -84,8 +84,11 @@ def train(counts: DataFrame, dimensions: int = DIMENSIONS) -> tuple[list[str], n
     return langs, products
 
 
-def identify(docs: DataFrame, langs: list[str], products: np.ndarray, dimensions: int = DIMENSIONS) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` from its column ``text``; existing columns of these names are replaced.
+def identify(docs: DataFrame, langs: list[str], products: np.ndarray, dimensions: int = DIMENSIONS,
+             into: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` from its column ``text``.
+
+    ``into`` gives them other names; existing columns of these names are replaced.
 
     ``score`` is the cosine with the nearest prototype, at least 0.  A text's length is taken from its trigram
     counts, as vectors of different trigrams are nearly at right angles.  Null texts and texts without a
@@ -113,11 +116,11 @@ def identify(docs: DataFrame, langs: list[str], products: np.ndarray, dimensions
                 best[first + some] = near.argmax(1)
                 score[first + some] = np.clip(near.max(1) / length, 0, 1)
             yield pa.RecordBatch.from_arrays([*batch.columns, names.take(pa.array(best)), pa.array(score)],
-                                             [*batch.schema.names, "lang_pred", "score"])
+                                             [*batch.schema.names, *into])
 
-    docs = docs.drop("lang_pred", "score")
-    return docs.mapInArrow(predict, StructType([*docs.schema, StructField("lang_pred", StringType()),
-                                                StructField("score", DoubleType())]))
+    docs = docs.drop(*into)
+    return docs.mapInArrow(predict, StructType([*docs.schema, StructField(into[0], StringType()),
+                                                StructField(into[1], DoubleType())]))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,24 +128,24 @@ def _spans(text: Column, kind: Kind) -> Column:
                       F.array().cast(f"array<{_SPAN}>"))
 
 
-def find_personal_data(docs: DataFrame, column: str = "text") -> DataFrame:
-    """``docs`` with ``spans``: the personal data in ``column``, as ``(kind, start, end, score)``.
+def find_personal_data(docs: DataFrame, column: str = "text", into: str = "spans") -> DataFrame:
+    """``docs`` with ``spans``, or what ``into`` names: the personal data in ``column``, as ``(kind, start, end, score)``.
 
     Spans are counted in code points, ``end`` exclusive, sorted by kind as in :data:`KINDS` and then by place.
     Spans of one kind never overlap; those of different kinds may.  Null and empty texts have none.  Every row
-    is treated alone, so repeated rows give equal results; an existing column ``spans`` is replaced.
+    is treated alone, so repeated rows give equal results; an existing column of that name is replaced.
     """
     text = F.coalesce(F.col(column), F.lit(""))
-    return docs.withColumn("spans", F.concat(*[_spans(text, kind) for kind in KINDS]))
+    return docs.withColumn(into, F.concat(*[_spans(text, kind) for kind in KINDS]))
 
 
-def redact(docs: DataFrame, column: str = "text") -> DataFrame:
+def redact(docs: DataFrame, column: str = "text", spans: str = "spans") -> DataFrame:
     """``docs(…, spans)`` with each span in ``column`` replaced by its kind in brackets, such as ``[EMAIL]``.
 
     Of overlapping spans the first is replaced whole and what the next one has beyond it as well.
     """
     text = F.col(column)
-    order = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
     def step(acc: Column, s: Column) -> Column:
         start = F.greatest(acc["end"], s["start"])
@@ -155,7 +155,7 @@ def redact(docs: DataFrame, column: str = "text") -> DataFrame:
 
     whole = F.aggregate(order, F.struct(F.lit(0).alias("end"), F.lit("").alias("out")), step,
                         lambda acc: F.concat(acc["out"], F.substr(text, acc["end"] + 1)))
-    return docs.withColumn(column, F.when(F.size("spans") > 0, whole).otherwise(text))
+    return docs.withColumn(column, F.when(F.size(spans) > 0, whole).otherwise(text))
 
 
 def joined(spans: Column) -> Column:

@@ -105,14 +105,13 @@ def letter_trigrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
     line = np.zeros(len(codes) + len(bounds), np.int32)
     line[np.arange(len(codes)) + text + 1] = _letter_table()[codes]
     first = at + np.arange(len(bounds))  # the gap before each text
+    # Each letter is the middle of one trigram.
+    starts = np.concatenate(([0], np.cumsum(line > 0)))[first]
     keep = line > 0
     keep[1:] |= line[:-1] > 0
     keep[0] = True
-    kept = np.concatenate(([0], np.cumsum(keep)))
     line = line[keep]
     if len(line) < 3:
         return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
     grams = (line[:-2] * LETTERS + line[1:-1]) * LETTERS + line[2:]
-    good = line[1:-1] > 0
-    before = np.concatenate(([0], np.cumsum(good)))
-    return grams[good], before[np.minimum(kept[first], len(good))]
+    return grams[line[1:-1] > 0], starts

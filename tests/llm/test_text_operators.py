@@ -31,13 +31,14 @@ def test_personal_data_is_found_and_checked(spark):
 
 def test_contamination_matches_brute_force(spark):
     rng = random.Random(2)
-    words = [f"w{i}" for i in range(30)] + ["É", "é"]
+    words = [f"w{i}" for i in range(30)] + ["É", "é", "ΟΔΟΣ", "ΣΑΣ", "οδος", "İ"]
     items = [(i, " ".join(rng.choice(words) for _ in range(n))) for i, n in enumerate([1, 3, 9, 10, 14, 30])] + [(9, None)]
-    docs = [(0, None), (1, "--"), (2, items[3][1].upper())]
-    for i in range(3, 60):
+    items += [(20, "ΟΔΟΣ'ΑΒ ΓΔ"), (21, "ΟΔΟΣ.ΑΒ'ΣΑΣ " * 5)]
+    docs = [(0, None), (1, "--"), (2, items[3][1]), (3, items[-2][1]), (4, items[-1][1]), (5, "ΟΔΟΣ ΑΒ ΓΔ")]
+    for i in range(6, 90):
         cut = items[rng.randrange(1, 6)][1].split()
         a = rng.randrange(len(cut))
-        docs.append((i, ", ".join([*(rng.choice(words) for _ in range(9)), *cut[a:a + rng.randint(1, 14)], "end"])))
+        docs.append((i, rng.choice([", ", "'", ".", " "]).join([*(rng.choice(words) for _ in range(9)), *cut[a:a + rng.randint(1, 14)], "end"])))
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
     def split(text):
@@ -132,8 +133,11 @@ def test_language_is_told_apart(spark):
     langs, products = language.train(language.trigram_counts(docs.where("doc_id < 30")))
     found = language.identify(docs, langs, products).where("doc_id >= 30").collect()
     assert found and all(r["lang_pred"] == r["lang"] and 0 < r["score"] <= 1 for r in found)
-    odd = spark.createDataFrame([(1, None), (2, "12 !"), (3, "")], "doc_id int, text string")
-    assert {r["lang_pred"] for r in language.identify(odd, langs, products).collect()} == {"und"}
+    # Texts without letters stay undetermined between others.
+    odd = [(1, None), (2, "12 !"), (3, "baldor!"), (4, None), (5, ""), (6, "7"), (7, "tük"), (8, None)]
+    odd = spark.createDataFrame(odd, "doc_id int, text string").coalesce(1)
+    assert [r["lang_pred"] for r in language.identify(odd, langs, products).collect()] == [
+        "und", "und", "x", "und", "und", "und", "y", "und"]
 
 
 @pytest.mark.parametrize("part, label", [("toxicity", "toxic"), ("quality", "quality")])
