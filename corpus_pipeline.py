@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from absentia.llm.common import store, without
+from absentia.llm.common import store, unused, without
 from absentia.llm.decontaminate import contamination
 from absentia.llm.language import UNDETERMINED, identify, train, trigram_counts
 from absentia.llm.mixing import mix_sources
@@ -25,8 +25,9 @@ from absentia.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language at all, such as null texts and lists of numbers; fill in missing languages."""
-    found = identify(docs, *train(trigram_counts(docs))).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    lang, score = unused(docs, "lang_pred"), unused(docs, "lang_score")
+    found = identify(docs, *train(trigram_counts(docs)), into=(lang, score)).where(F.col(lang) != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", lang)).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind in brackets and renew their length."""
-    clean = redact(find_personal_data(docs))
+    spans = unused(docs, "spans")
+    clean = redact(find_personal_data(docs, into=spans), spans=spans)
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
