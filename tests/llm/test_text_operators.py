@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -118,6 +119,30 @@ def test_pages_keep_text_on_both_sides_of_links():
     assert main_text(page) == f"{LINE.strip()}\n\nAfter"
 
 
+def test_pages_leave_out_notices_forms_adverts_and_comments_of_any_length():
+    article = f"<div><p>{LINE * 8}</p></div>"
+    for attributes in ('class="cookie-notice"', 'class="commentlist"', 'class="comment-thread"', 'class="advertising"',
+                       'id="comments_area"', 'class="x newsletter-box"'):
+        for n in (1, 26, 200):
+            assert main_text(f"<body><div {attributes}><p>{LINE * n}</p></div>{article}</body>") == (LINE * 8).strip()
+    assert main_text(f"<body><form><p>{LINE * 200}</p></form>{article}</body>") == (LINE * 8).strip()
+    assert main_text(f'<section id="commentary"><p>{LINE}</p></section>') == LINE.strip()
+
+
+def test_pages_keep_equal_parts_around_links():
+    part, links = f"<div><div><p>{LINE * 5}</p></div></div>", "<ul>" + '<li><a href="/">link</a></li>' * 8 + "</ul>"
+    assert main_text(f"<body>{part}{links}{part}</body>").count(LINE * 4) == 2
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<a ", '<a href="', "<td>", "<article>", '<p class="widget">', "<b><div><i>", "</b>",
+                                 '<div class="ad">', "<!-- ", "<li><span>", "< ", "&amp;"])
+def test_long_odd_pages_are_read_in_one_pass(tag):
+    page = f"<p>{LINE}</p>" + tag * (1_000_000 // len(tag))
+    start = time.process_time()
+    main_text(page + "</i></div>" * 1000)
+    assert time.process_time() - start < 12
+
+
 def test_pages_need_no_end_tags():
     assert main_text('<div><p>One<p class="promo">Buy<p>Two<p>Three, x < 3 and more') == "One\n\nTwo\n\nThree, x < 3 and more"
     assert main_text('<ul><li>One<li class="ad">Buy<li>Two</ul><table><tr><td class="ad">Buy<td>Three<tr><td>Four</table>') == \
