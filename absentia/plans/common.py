@@ -12,6 +12,7 @@ REPORTS = "injury_reports"
 LANDED_STATS = "match_stats_raw"
 FEED = "season_feed"
 PAGES = "injury_pages"
+REGISTER = "player_register"
 
 
 def reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,6 +31,10 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FEED)
 
 
+def register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, REGISTER)
+
+
 def merged_appearances(spark: SparkSession, tables_dir: str, extra: list[str] | None = None,
                        since: str | None = None) -> DataFrame:
     """Landed statistics merged with the feed, restricted to the columns a job needs."""

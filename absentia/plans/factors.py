@@ -71,6 +71,26 @@ def injury_rate_by_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return absence_rates(prior_episode_counts(apps, att.episodes), att.explained_ids(), "prior_episodes")
 
 
+def age_on(date, birth_date):
+    """Full years from a date of birth; the birthday of 29 February is 1 March in other years."""
+    def number(day):
+        return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+
+    return F.floor((number(date) - number(birth_date)) / 10_000).cast("int")
+
+
+def injury_rate_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Explained absences per appearance, by the player's age in full years at the last match before the absence.
+
+    Players who aren't registered or have no date of birth there count under a NULL age.
+    """
+    apps = common.merged_appearances(spark, tables_dir, ["player_id"], ab.DEFAULT_SINCE)
+    born = common.register(spark, tables_dir).select(F.col("player_id").cast("string"), "birth_date")
+    aged = apps.join(born, "player_id", "left").select(
+        "match_id", "player_id", "player_key", "match_date", age_on("match_date", "birth_date").alias("age"))
+    return absence_rates(aged, build(spark, tables_dir).explained_ids(), "age")
+
+
 def _entropy(p):
     """Binary entropy in bits of a probability column; 0 at 0 and 1."""
     def term(x):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ARCHIVE_PREFIX = "https://archive.example.org/web/"
-ARCHIVE_URL_PATTERN = r"^https://archive\.example\.org/web/([0-9]{14})/"
+ARCHIVE_URL_PATTERN = r"^https://archive\.example\.org/web/([0-9]{14})"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -47,7 +47,7 @@ def archive_time(url) -> "F.Column":
 
 
 def is_archived(url) -> "F.Column":
-    """True for archive captures: the prefix followed by 14 digits and a slash."""
+    """True for archive captures: the prefix followed by 14 digits."""
     url = F.col(url) if isinstance(url, str) else url
     return F.coalesce(url.rlike(ARCHIVE_URL_PATTERN), F.lit(False))
 
