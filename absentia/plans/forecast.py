@@ -87,11 +87,13 @@ def forecast_returns(reports: DataFrame, matches: DataFrame, as_of: dt.datetime,
         F.explode(F.array("estimate", F.lit("all"))).alias("estimate"), F.col("next").isNotNull().alias("finished"),
         F.coalesce(F.datediff("next", "day"), 7 * F.col("weeks_ago")).alias("days"))
     medians = median_length(survival_curve(waits, "estimate"), "estimate", LEAST_WAITS)
-    found = out.where("weeks_ago = 0").join(medians, "estimate", "left").join(
-        medians.select(F.col("estimate").alias("any"), F.col("median").alias("overall")), F.col("any") == "all", "left")
-    days = F.coalesce("median", "overall", F.lit(0))
-    return found.select("player", "injury", "estimated_return_time", "updated_date",
-                        F.date_add(F.lit(today), days).alias("predicted_return_date"))
+    shown = ["player", "injury", "estimated_return_time", "updated_date"]
+    found = out.where("weeks_ago = 0").select(
+        *shown, F.posexplode(F.array("estimate", F.lit("all"))).alias("choice", "estimate")).join(
+        medians, "estimate", "left")
+    first = F.min(F.when(F.col("median").isNotNull(), F.struct("choice", "median")))["median"]
+    return found.groupBy(*shown).agg(first.alias("days")).select(
+        *shown, F.date_add(F.lit(today), F.coalesce("days", F.lit(0))).alias("predicted_return_date"))
 
 
 def open_injury_forecast(spark: SparkSession, tables_dir: str, as_of: dt.datetime = LIST_AS_OF) -> DataFrame:
