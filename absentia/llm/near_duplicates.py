@@ -2,11 +2,12 @@
 
 A text is the set of its word shingles.  Its MinHash values, read in several
 orders, place it in as many sorted orders of signatures, where similar sets
-share long prefixes.  Neighbours with a common prefix are candidates.  Where a
-prefix is shared by a crowd, such as texts made from one template, it tells too
-little; there, texts are candidates if they share one of their rarest shingles,
-which all similar enough sets do.  Candidates only say which texts have to meet:
-these are then compared on their full sets, and the links found there decide.
+share long prefixes.  Each text meets its neighbours with a common prefix, and
+those whose whole signatures agree often enough are candidates.  Where a prefix
+is shared by a crowd, such as texts made from one template, it tells too little;
+there, texts are candidates if they share one of their rarest shingles, which
+all similar enough sets do.  Candidates only say which texts have to meet: these
+are then compared on their full sets, and the links found there decide.
 
 Texts with equal sets are collapsed first and need no comparison.
 """
@@ -14,6 +15,7 @@ Texts with equal sets are collapsed first and need no comparison.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ ORDERS = 24
 #: Length of a common prefix, and the texts that make a crowd.
 DEPTH = 4
 CROWD = 500
+#: Chance that a pair of similar enough texts is no candidate although it shares a prefix.
+MISS = 1e-7
 #: Counters for how often shingles occur in crowds; shingles share them.
 COUNTERS = 1 << 22
 #: Texts compared at once.
@@ -80,7 +84,7 @@ def _prefixes(signature: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n_shingles``, two hashes of the whole set, and the signature's prefixes in each order."""
+    """``doc_id, n_shingles``, two hashes of the whole set, a byte of each MinHash value, and the prefixes in each order."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, bounds in text_chunks(batch.column("text")):
@@ -88,20 +92,77 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                 n = np.diff(starts)
                 some = np.flatnonzero(n)
                 total, mixed = np.zeros(len(n), np.uint64), np.zeros(len(n), np.uint64)
-                near = np.zeros((len(n), ORDERS), np.int64)
+                near, signature = np.zeros((len(n), ORDERS), np.int64), np.zeros((len(n), VALUES), np.uint8)
                 if len(some):
                     begins = np.append(starts[some], len(sets))
                     total[some] = np.add.reduceat(sets, begins[:-1])
                     mixed[some] = np.add.reduceat(mix(sets), begins[:-1])
-                    near[some] = _prefixes(signatures(sets, begins))
+                    values = signatures(sets, begins)
+                    near[some], signature[some] = _prefixes(values), values.astype(np.uint8)
+                packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(VALUES), len(n), [None, pa.py_buffer(signature)])
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(near.ravel()), ORDERS).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[first:last], pa.array(n), pa.array(total.view(np.int64)),
-                     pa.array(mixed.view(np.int64)), lists],
-                    ["doc_id", "n_shingles", "total", "mixed", "near"])
+                     pa.array(mixed.view(np.int64)), packed.cast(pa.binary()), lists],
+                    ["doc_id", "n_shingles", "total", "mixed", "signature", "near"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, total long, mixed long, near array<long>")
+        sketch, "doc_id long, n_shingles long, total long, mixed long, signature binary, near array<long>")
+
+
+def least_agreement(percent: int) -> int:
+    """How many MinHash values of two sets with a similarity of ``percent`` % agree, but for a chance of :data:`MISS`."""
+    p, below, least = percent / 100, 0.0, 0
+    while least < VALUES:
+        below += comb(VALUES, least) * p**least * (1 - p) ** (VALUES - least)
+        if below > MISS:
+            break
+        least += 1
+    return least
+
+
+def neighbours(near: np.ndarray, signature: np.ndarray, least: int) -> np.ndarray:
+    """For each row the first one that agreeing rows lead to; ``near``, sorted, holds equal prefixes side by side.
+
+    Rows agree if they share the prefix and at least ``least`` values of their signatures.
+    """
+    links, step = [np.zeros((0, 2), np.int64)], 1
+    rows = np.arange(len(near))
+    while True:
+        rows = rows[rows + step < len(near)]
+        rows = rows[near[rows] == near[rows + step]]
+        if not len(rows):
+            return forest(len(near), np.concatenate(links))
+        agree = rows[(signature[rows] == signature[rows + step]).sum(axis=1) >= least]
+        links.append(np.column_stack([agree, agree + step]))
+        step += 1
+
+
+def _neighbour_links(places: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between agreeing neighbours among ``places(near, doc_id, signature)``, in all orders."""
+    least = least_agreement(percent)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        near, ids, signature = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, VALUES), np.uint8)
+
+        def linked(end: int) -> pa.RecordBatch:
+            first = neighbours(near[:end], signature[:end], least)
+            own = np.flatnonzero(first != np.arange(end))
+            return pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(ids[first[own]])], ["a", "b"])
+
+        for batch in batches:
+            values = batch.column("signature").cast(pa.binary(VALUES))
+            values = np.frombuffer(values.buffers()[1], np.uint8, len(values) * VALUES, values.offset * VALUES)
+            near = np.concatenate([near, batch.column("near").to_numpy()])
+            ids = np.concatenate([ids, batch.column("doc_id").to_numpy()])
+            signature = np.concatenate([signature, values.reshape(-1, VALUES)])
+            # The last prefix may go on in the next batch.
+            end = int(np.searchsorted(near, near[-1])) if len(near) else 0
+            yield linked(end)
+            near, ids, signature = near[end:], ids[end:], signature[end:]
+        yield linked(len(near))
+
+    return places.repartition("near").sortWithinPartitions("near").mapInArrow(link, "a long, b long")
 
 
 def rarest(sets: np.ndarray, starts: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
@@ -155,14 +216,14 @@ def _crowd_candidates(docs: DataFrame, crowd: DataFrame, size: int, percent: int
 
 
 def _candidates(sketches: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a, b`` from each text to the first one with the same prefix, in every order, and those within crowds."""
-    places = sketches.select("doc_id", F.explode("near").alias("near"))
-    regions = places.groupBy("near").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
-    shared = store(places.join(store(regions.where("n > 1"), "regions"), "near"), "places")
-    links = shared.where(F.col("n") <= CROWD).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    crowd = store(shared.where(F.col("n") > CROWD).select("doc_id").distinct(), "crowd")
-    if not crowd.isEmpty():
-        links = links.unionByName(_crowd_candidates(docs, crowd, size, percent))
+    """Links ``a, b`` that lead from each text to all that are similar enough: among neighbours, and within crowds."""
+    places = sketches.select("doc_id", "signature", F.explode("near").alias("near"))
+    regions = store(places.groupBy("near").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "regions")
+    quiet, crowded = regions.where(F.col("n") <= CROWD).select("near"), regions.where(F.col("n") > CROWD).select("near")
+    links = _neighbour_links(among(places, quiet, "near").join(quiet, "near", "left_semi"), percent)
+    if not crowded.isEmpty():
+        places = among(places.select("doc_id", "near"), crowded, "near").join(crowded, "near", "left_semi")
+        links = links.unionByName(_crowd_candidates(docs, store(places.select("doc_id").distinct(), "crowd"), size, percent))
     return links.where("a != b").distinct()
 
 

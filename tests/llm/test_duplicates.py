@@ -85,6 +85,29 @@ def test_no_pair_is_lost_in_a_crowd_of_texts_with_one_template(spark, monkeypatc
     assert found == {i: i - (i % 3 == 1) for i in range(600)}
 
 
+def test_neighbours_are_those_with_an_equal_prefix_that_agree():
+    signature = np.zeros((7, near.VALUES), np.uint8)
+    signature[1] = 1
+    signature[3, :10] = 1
+    prefix = np.array([5, 5, 5, 5, 8, 9, 9])
+    assert near.neighbours(prefix, signature, near.VALUES - 10).tolist() == [0, 1, 0, 0, 4, 5, 5]
+    assert near.neighbours(prefix, signature, near.VALUES - 9).tolist() == [0, 1, 0, 3, 4, 5, 5]
+    assert near.neighbours(prefix[:0], signature[:0], 1).tolist() == []
+
+
+@pytest.mark.parametrize("percent, shared, own", [(80, 121, 15), (85, 115, 10)])
+def test_candidates_hold_similar_texts_but_no_chains_of_others(spark, percent, shared, own):
+    # Made-up texts.  Pairs are just similar enough; all others have a third of their words in common.
+    texts = [" ".join([f"t{k}" for k in range(60)] + [f"{i}s{k}" for k in range(shared - 60)] + [f"{i}{c}{k}" for k in range(own)])
+             for i in range(400) for c in "ab"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    links = near._candidates(near._sketches(docs, 1), docs, 1, percent).collect()
+    found = {tuple(sorted((r["a"], r["b"]))) for r in links}
+    pairs = {(i, i + 1) for i in range(0, 800, 2)}
+    assert len(found & pairs) >= 0.995 * len(pairs)
+    assert len(found - pairs) <= 4
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((20, 32))
