@@ -13,6 +13,8 @@ documents by hash), so no task ever holds a whole source.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,7 +22,10 @@ from pyspark.sql.window import Window
 from absentia.llm.common import SPACED_WORD, store
 from absentia.sources.tables import read_table
 
+#: The golden ratio's fraction, and that of the ratio times SPLIT, from 100 binary digits.
+SPLIT = 1 << 20
 GOLDEN = 0.6180339887498949
+GOLDEN_SPLIT = ((isqrt(5 << 200) - (1 << 100)) * SPLIT % (1 << 101)) / (1 << 101)
 #: Weights given to the sources in turn.
 WEIGHTS = (5, 2, 1)
 #: Words in the mix, as a multiple of the words in all documents.
@@ -85,6 +90,14 @@ def running_total(df: DataFrame, group: str, piece: str, order: list[str], value
             .drop("_value", "_before"))
 
 
+def golden_point(slot: Column) -> Column:
+    """The fraction of ``slot`` times the golden ratio, exact to nine digits or more up to 10**12 slots.
+
+    The slot number is multiplied in two parts, as one large product would leave no digits to its fraction.
+    """
+    return (F.floor(slot / SPLIT) * F.lit(GOLDEN_SPLIT) % 1.0 + slot % SPLIT * F.lit(GOLDEN)) % 1.0
+
+
 def schedule(sources: DataFrame, block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mix as slots ``(slot, source_no, block, pass)``: in slot order, which block of which source comes next.
 
@@ -100,7 +113,7 @@ def schedule(sources: DataFrame, block_words: int = BLOCK_WORDS, max_repeats: in
     cells = ranges.select("source_no", "low", "high", "n_blocks",
                           F.explode(F.sequence(F.greatest(F.lit(0), F.floor(F.col("low") * CELLS)), last_cell))
                           .alias("cell"))
-    point = F.col("id") * F.lit(GOLDEN) % 1.0
+    point = golden_point(F.col("id"))
     slots = spark.range(round(n_slots)).select(F.col("id").alias("slot"), point.alias("point"),
                                                F.floor(point * CELLS).alias("cell"),
                                                F.floor(F.col("id") / PIECE_ROWS).alias("piece"))
