@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 import re
 import time
+from math import isqrt
 
 import pytest
+from pyspark.sql import functions as F
 
 from absentia.llm import language, quality, toxicity
 from absentia.llm.decontaminate import contamination
-from absentia.llm.mixing import mix_sources
+from absentia.llm.mixing import golden_point, mix_sources
 from absentia.llm.page_text import extract_text, main_text
 from absentia.llm.personal_data import find_personal_data, joined, redact
 
@@ -30,6 +32,14 @@ def test_personal_data_is_found_and_checked(spark):
     assert clean[1].startswith("😀 [EMAIL] [EMAIL] [IP] 999.1.1.1; [CARD], 4539148803436468; [PHONE]") and clean[2] is None
 
 
+def test_account_numbers_end_at_their_country_s_length(spark):
+    # Made-up accounts, as in the public examples of the format.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "NO93 8601 1117 947", "GB82WEST12345698765432"]
+    text = "; ".join(f"IBAN {n} BIC ABCDESMM" for n in numbers) + "; ES92 2100 0418 4502 0005 1332; AT6119043002345732011"
+    row = find_personal_data(spark.createDataFrame([(text,)], "text string")).first()
+    assert [text[s["start"]:s["end"]] for s in row["spans"] if s["kind"] == "iban"] == numbers
+
+
 def test_contamination_matches_brute_force(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(30)] + ["É", "é", "ΟΔΟΣ", "ΣΑΣ", "οδος", "İ"]
@@ -62,6 +72,13 @@ def test_contamination_matches_brute_force(spark):
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["item_ids"]) for r in found} == want
 
 
+def test_schedule_keeps_its_precision_at_high_slots(spark):
+    golden = isqrt(5 << 400) - (1 << 200)  # times 2**201
+    for start in (0, 46_000_000_000, 10**12):
+        rows = spark.range(start, start + 2000).select("id", golden_point(F.col("id")).alias("point")).collect()
+        assert all(abs(r["point"] - r["id"] * golden % (1 << 201) / (1 << 201)) < 1e-8 for r in rows)
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(1)
     rows = [(i, "w " * rng.choice([0, 5, 50, 900]), rng.choice(["a", "b", "b", "b", None])) for i in range(600)]
