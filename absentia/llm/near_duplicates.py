@@ -1,4 +1,4 @@
-"""Near-duplicate texts by an LSH forest over MinHash signatures.
+"""Near-duplicate texts by neighbours in sorted orders of MinHash signatures.
 
 A text is the set of its word shingles.  Its MinHash values, read in several
 orders, place it in as many sorted orders of signatures, where similar sets
