@@ -32,6 +32,6 @@ def with_previous(df: DataFrame, key: str, order: list[str], carry: str, bucket:
     inside = b.withColumn("__prev_in", F.lag(carry).over(Window.partitionBy(key, "__bucket").orderBy(*order)))
     last = b.groupBy(key, "__bucket").agg(F.max_by(carry, F.struct(*order)).alias("__last"))
     last = last.withColumn("__prev_bucket", F.lag("__last").over(Window.partitionBy(key).orderBy("__bucket")))
-    joined = inside.join(last.select(key, "__bucket", "__prev_bucket"), [key, "__bucket"], "left")
+    joined = inside.join(last.select(key, "__bucket", "__prev_bucket").hint("merge"), [key, "__bucket"], "left")
     return joined.withColumn(out, F.coalesce("__prev_in", "__prev_bucket")).drop("__bucket", "__prev_in",
                                                                                   "__prev_bucket")

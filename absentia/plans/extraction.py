@@ -195,7 +195,9 @@ def list_changes_between_captures(spark: SparkSession, tables_dir: str) -> DataF
     index ``(page_url, captured_at, page_id)`` is ordered, per page and
     capture day (``operators.sequences``), so a page captured far more often
     than others is not sorted in one task; the key sets are compared with
-    joins on ``(page_id, player, injury)`` keys.
+    joins on ``(page_id, player, injury)`` keys.  Both sides of these are
+    shuffled: stored lists repeat the same names, so their files are small
+    enough to be taken for tables that the driver could broadcast.
     """
     run = extract(spark, common.pages(spark, tables_dir), run_dir(spark, "list_changes"))
     parsed = run.parsed
@@ -207,15 +209,15 @@ def list_changes_between_captures(spark: SparkSession, tables_dir: str) -> DataF
     keys = run.reports.groupBy("page_id", name_key("player").alias("pk"), name_key("injury").alias("ik")).agg(
         F.min("player").alias("player"), F.min("injury").alias("injury")
     )
-    cur = keys.join(captures, "page_id")
+    cur = keys.join(captures.hint("merge"), "page_id")
     prev_keys = keys.select(F.col("page_id").alias("prev_page_id"), "pk", "ik")
-    added = cur.join(prev_keys, ["prev_page_id", "pk", "ik"], "left_anti").withColumn("change", F.lit("added"))
+    added = cur.join(prev_keys.hint("merge"), ["prev_page_id", "pk", "ik"], "left_anti").withColumn("change", F.lit("added"))
 
     prev_rows = keys.select(F.col("page_id").alias("prev_page_id"), "pk", "ik", "player", "injury").join(
-        captures.where(F.col("prev_page_id").isNotNull()), "prev_page_id"
+        captures.where(F.col("prev_page_id").isNotNull()).hint("merge"), "prev_page_id"
     )
     cur_keys = keys.select("page_id", "pk", "ik")
-    removed = prev_rows.join(cur_keys, ["page_id", "pk", "ik"], "left_anti").withColumn("change", F.lit("removed"))
+    removed = prev_rows.join(cur_keys.hint("merge"), ["page_id", "pk", "ik"], "left_anti").withColumn("change", F.lit("removed"))
     cols = ["page_url", "page_id", "captured_at", "player", "injury", "change"]
     return added.select(*cols).unionByName(removed.select(*cols))
 

@@ -115,3 +115,11 @@ def test_pages_reach_python_in_small_batches(spark):
     for parsed in (ht.with_tables(pages), ht.with_titled_tables(pages, ["page_id"]), ht.table_rows(pages)):
         plan = parsed._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_capture_lists_are_compared_without_a_broadcast(spark, sf_small):
+    """Lists that repeat the same names are small as files and large in memory, too large for the driver."""
+    from absentia.plans import extraction
+
+    plan = extraction.list_changes_between_captures(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
