@@ -28,3 +28,15 @@ def test_merging_the_feed_moves_only_rows_it_may_replace(spark, sf_small):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     kept = plan[:plan.index("LeftAnti")]
     assert "BroadcastHashJoin" in kept and "SortMergeJoin" not in kept.rsplit("\n", 1)[0]
+
+
+def test_seasons_of_the_feed_are_merged_as_text_and_sorted_once(spark, sf_small, tmp_path):
+    from absentia.plans import common
+    from absentia.plans.statistics import LANDING_PARTITIONS, upsert_feed
+    from absentia.sources.sinks import create_table
+
+    landing, staging = f"{tmp_path}/landing", f"{tmp_path}/staging"
+    create_table(common.landed_stats(spark, sf_small), landing, LANDING_PARTITIONS)
+    upsert_feed(spark, landing, common.feed(spark, sf_small), staging)
+    assert not list((tmp_path / "staging").glob("season=*"))
+    assert dict(spark.read.parquet(staging).dtypes)["season"] == "string"
