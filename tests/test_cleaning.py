@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,13 @@ def test_failed_rebuild_keeps_the_old_table(spark, sf_small, tmp_path):
     with pytest.raises(PySparkException):
         replace_table(clean_stats(landed.withColumn("kicks", F.lit("many"))), target, CLEAN_STATS_SCHEMA)
     assert spark.read.parquet(target).count() == 50
+
+
+def test_many_doubles_turn_to_text_in_methods_that_the_jvm_compiles(spark, capsys):
+    numbers = {7.0: "7", -0.0: "0", 43.5: "43.5", 0.0005: "0.0005", 0.0028016378800466146: "0.002801637880046615",
+               -12345678.25: "-12345678.25", 3e16: "30000000000000000"}
+    rows = spark.createDataFrame([(x,) for x in numbers], "x double").select(*(F.col("x").alias(f"x{i}") for i in range(55)))
+    text = stringify(rows)
+    assert {tuple(r) for r in text.collect()} == {(t,) * 55 for t in numbers.values()}
+    text.explain()  # a star marks steps that Spark puts into one method, here one far too large
+    assert not re.search(r"\*\(\d+\) Project", capsys.readouterr().out)
