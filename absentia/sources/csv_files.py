@@ -12,6 +12,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 #: Double quotes are doubled within quoted text, a backslash is an ordinary character, and spaces count.
 FORMAT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Plain files and compressed ones.
+NAMES = "*.{csv,csv.gz}"
 #: Stands for a missing value while reading, so that empty text isn't taken for one; no text is this character alone.
 MISSING = "\ufffe"
 
@@ -30,14 +32,14 @@ def headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
                     seen = file
                     yield pa.RecordBatch.from_arrays([pa.array([file]), lines.slice(i, 1)], ["file", "header"])
 
-    lines = spark.read.text(folder, pathGlobFilter="*.csv").where("_metadata.file_block_start = 0").select(
+    lines = spark.read.text(folder, pathGlobFilter=NAMES).where("_metadata.file_block_start = 0").select(
         F.col("_metadata.file_path").alias("file"), "value")
     found = lines.mapInArrow(first_lines, "file string, header string")
     return {r[0]: r[1] for r in found.groupBy("header").agg(F.collect_list("file")).collect()}
 
 
 def read_csv_by_header(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows of the CSV files in ``folder``, every column as text, matched by the names in each file's header.
+    """All rows of the CSV files in ``folder``, gzipped or not, every column as text, matched by the names in each file's header.
 
     Columns of any file are kept; a file's rows have NULL in those it lacks.  Nothing between two commas is NULL,
     two double quotes are empty text, and spaces stay.  Files are read together per distinct header.

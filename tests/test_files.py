@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import codecs
 import datetime as dt
+import gzip
 
 import pytest
 
@@ -50,6 +51,15 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
         land_csv_files(spark, str(source), str(tmp_path / "landed"))
 
 
+def test_gzipped_csv_files_are_read_beside_plain_ones(spark, tmp_path):
+    source = tmp_path / "files"
+    source.mkdir()
+    (source / "a.csv.gz").write_bytes(gzip.compress(b'season,name\n2021,"two\nlines"\n'))
+    (source / "b.csv").write_text("name,season\nAnn,2022\n")
+    landed = land_csv_files(spark, str(source), str(tmp_path / "landed"))
+    assert {tuple(r) for r in landed.select("season", "name").collect()} == {("2021", "two\nlines"), ("2022", "Ann")}
+
+
 def test_rate_by_age(spark, tmp_path):
     # Ann turns 20 between her two matches and misses rounds 2 and 3 with an injury; Bo isn't registered.
     columns = "match_id {0}, player_id {0}, match_date {1}, match_round string, player_first_name string, " \
