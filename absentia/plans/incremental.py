@@ -25,6 +25,7 @@ from absentia.operators.containment import ATTRIBUTION_COLUMNS, attribute
 from absentia.plans.catalog_refresh import merge_into_landing
 from absentia.schemas import ATTRIBUTION_SCHEMA, REPORT_SCHEMA
 from absentia.sources.catalog import append_to_table, swap_partitions, swap_table
+from absentia.sources.sinks import open_partitions
 
 LOAD = "load"
 NAMES_SCHEMA = StructType([StructField("player_key", StringType()), StructField(LOAD, StringType())])
@@ -44,7 +45,8 @@ class AttributionTables:
 
 def start_loads(landed: DataFrame, names: AttributionTables) -> None:
     """Create the text landing, partitioned by season, and an empty table of reports."""
-    landed.write.format("parquet").partitionBy("season").saveAsTable(names.landed)
+    with open_partitions(landed.sparkSession):
+        landed.write.format("parquet").partitionBy("season").saveAsTable(names.landed)
     schema = StructType(REPORT_SCHEMA.fields + [StructField(LOAD, StringType())])
     landed.sparkSession.createDataFrame([], schema).write.format("parquet").partitionBy(LOAD).saveAsTable(names.reports)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from absentia.sources.sinks import SchemaMismatch, conform
+from absentia.sources.sinks import SchemaMismatch, conform, open_partitions
 
 
 def _quoted(name: str) -> str:
@@ -73,7 +73,8 @@ def swap_partitions(df: DataFrame, name: str, partition: str, values: list[str])
     if new:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
         spark.sql(f"ALTER TABLE {_quoted(name)} ADD COLUMNS ({columns})")
-    df.write.partitionBy(partition).parquet(folder)
+    with open_partitions(spark):
+        df.write.partitionBy(partition).parquet(folder)
     stored = spark.read.schema(df.schema).parquet(folder).select(
         F.col(partition).cast("string").alias("value"), F.regexp_replace(
             F.col("_metadata.file_path"), "/[^/]*$", "").alias("folder")).distinct()

@@ -9,6 +9,9 @@ final copy is not atomic, so readers should not run during it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +19,25 @@ from pyspark.sql.types import StructType
 from absentia.session import run_dir
 
 
+#: Files that a task may hold open while it writes a partitioned table; rows of further partitions are sorted.
+OPEN_FILES = 32
+
+
+@contextmanager
+def open_partitions(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes inside keep one file open per partition, instead of sorting whole rows by partition first.
+
+    Sorted wide rows take many times the room that they have in the table, and spill.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 class SchemaMismatch(ValueError):
     """Raised before writing when a frame's columns do not match the target schema."""
 
@@ -46,7 +68,8 @@ def create_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with open_partitions(df.sparkSession):
+        writer.parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, schema: StructType, partition_by: list[str] | None = None) -> None:
@@ -80,8 +103,9 @@ def put_in_place(staged: DataFrame, path: str, partition_by: list[str] | None =
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    with open_partitions(df.sparkSession):
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(path))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batchsize: int = 2048,

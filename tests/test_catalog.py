@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from absentia.plans.catalog_refresh import merge_into_landing
 from absentia.sources.catalog import append_to_table, swap_partitions, swap_table
-from absentia.sources.sinks import SchemaMismatch
+from absentia.sources.sinks import SchemaMismatch, create_table, open_partitions
+from tests.helpers import rows_of
 
 
 @pytest.fixture
@@ -67,3 +68,16 @@ def test_only_the_seasons_of_a_load_are_replaced(spark, database):
     assert {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()} == {"season=2021", "season=2023", "season=2024"}
     with pytest.raises(SchemaMismatch):
         swap_partitions(spark.table(name), name, "kicks", [])
+
+
+def test_partitioned_writes_do_not_sort_whole_rows(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "cast(id % 40 as string) AS season")
+    create_table(rows, f"{tmp_path}/landing", ["season"])  # more seasons than files held open
+    assert rows_of(spark.read.parquet(f"{tmp_path}/landing").selectExpr("id", "cast(season as string)")) == rows_of(rows)
+
+    name = f"seasons_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {name} (id BIGINT, season STRING) USING parquet PARTITIONED BY (season) LOCATION '{tmp_path}/t'")
+    insert = f"EXPLAIN INSERT INTO {name} SELECT id, cast(id % 3 as string) FROM range(9)"
+    with open_partitions(spark):
+        assert "Sort" not in spark.sql(insert).first()[0]
+    assert "Sort" in spark.sql(insert).first()[0]
