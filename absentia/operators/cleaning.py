@@ -73,7 +73,7 @@ def _parsed_name(name: str) -> str:
     return f"__parsed_{name}"
 
 
-def clean_stats(raw: DataFrame, on_error: str = "fail") -> DataFrame:
+def clean_stats(raw: DataFrame, on_error: str = "fail", keep: list[str] | None = None) -> DataFrame:
     """All-text landed statistics -> the 69-column typed layout, row for row.
 
     Two projections: the first parses each typed column once, the second
@@ -81,11 +81,11 @@ def clean_stats(raw: DataFrame, on_error: str = "fail") -> DataFrame:
     values.  Keeping them apart stops the optimizer from repeating every
     parse inside the checks, which keeps the generated code compact.
     With ``on_error='null'`` a ``bad_fields`` column counts each row's
-    malformed cells.
+    malformed cells.  The columns ``keep`` follow unchanged.
     """
     typed_types = dict(typed_columns())
     text_cols = [n for n, _ in CLEAN_STATS_LAYOUT if n not in DERIVED_STATS_COLUMNS]
-    parsed = raw.select(*text_cols, *[parse_typed(F.col(n), t).alias(_parsed_name(n)) for n, t in typed_columns()])
+    parsed = raw.select(*text_cols, *(keep or []), *[parse_typed(F.col(n), t).alias(_parsed_name(n)) for n, t in typed_columns()])
     typed = {n: _checked(F.col(n), F.col(_parsed_name(n)), t, n, on_error) for n, t in typed_types.items()}
     cols: list[Column] = []
     for name, dtype in CLEAN_STATS_LAYOUT:
@@ -110,7 +110,7 @@ def clean_stats(raw: DataFrame, on_error: str = "fail") -> DataFrame:
         bad = [F.when(F.col(_parsed_name(n)).isNull() & F.col(n).isNotNull() & ~is_blank(F.col(n)), 1).otherwise(0)
                for n in typed_types]
         cols.append(sum(bad[1:], bad[0]).cast("int").alias("bad_fields"))
-    return parsed.select(*cols)
+    return parsed.select(*cols, *(keep or []))
 
 
 def start_time_safe(date_text: str = "match_date", time_text: str = "match_local_time") -> Column:

@@ -1,4 +1,4 @@
-"""Anti joins that move only the rows that may have a partner.
+"""Joins that move only the rows that may have a partner.
 
 A join on keys shuffles and sorts whole rows.  Where rows are wide and few of
 them have a partner, a bitmap of the other side's keys first tells which may;
@@ -36,3 +36,10 @@ def without(rows: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
     possible = F.col("__first") & F.col("__all")
     moved = marked.where(possible).join(members, keys, "left_anti")
     return marked.where(~possible).select(*rows.columns).unionByName(moved.select(*rows.columns))
+
+
+def with_partners(rows: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` left-joined with ``partners``, which have few of their ``keys``; types of the keys must be equal."""
+    marked = _marked(rows, partners, keys, "__possible")
+    moved = marked.where("__possible").drop("__possible").join(partners, keys, "left")
+    return marked.where("not __possible").drop("__possible").unionByName(moved, allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from absentia.operators.membership import without
+from absentia.operators.membership import with_partners, without
 from tests.helpers import rows_of
 
 
@@ -40,3 +40,11 @@ def test_seasons_of_the_feed_are_merged_as_text_and_sorted_once(spark, sf_small,
     upsert_feed(spark, landing, common.feed(spark, sf_small), staging)
     assert not list((tmp_path / "staging").glob("season=*"))
     assert dict(spark.read.parquet(staging).dtypes)["season"] == "string"
+
+
+def test_only_rows_with_a_possible_partner_are_moved(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "k string, x int")
+    partners = spark.createDataFrame([("a", [7]), ("c", [8]), (None, [9])], "k string, y array<int>")
+    found = with_partners(rows, partners, ["k"])
+    assert found.columns == ["k", "x", "y"]
+    assert rows_of(found) == rows_of(rows.join(partners, ["k"], "left"))
