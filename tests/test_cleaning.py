@@ -90,6 +90,19 @@ def test_failed_rebuild_keeps_the_old_table(spark, sf_small, tmp_path):
     assert spark.read.parquet(target).count() == 50
 
 
+def test_first_rebuild_writes_each_table_once(spark, sf_small, tmp_path, monkeypatch):
+    from absentia.plans import common, statistics
+
+    tables = [read(spark, sf_small) for read in (common.landed_stats, common.feed, common.reports)]
+    targets = str(tmp_path / "clean"), str(tmp_path / "attribution")
+    with monkeypatch.context() as only_created:
+        only_created.setattr(statistics, "put_in_place", lambda *_: pytest.fail("copied a new table"))
+        first = statistics.rebuild(spark, *tables, *targets).collect()
+    clean = spark.read.parquet(targets[0]).count()
+    assert sorted(map(str, statistics.rebuild(spark, *tables, *targets).collect())) == sorted(map(str, first)) != []
+    assert spark.read.parquet(targets[0]).count() == clean > 0
+
+
 def test_many_doubles_turn_to_text_in_methods_that_the_jvm_compiles(spark, capsys):
     numbers = {7.0: "7", -0.0: "0", 43.5: "43.5", 0.0005: "0.0005", 0.0028016378800466146: "0.002801637880046615",
                -12345678.25: "-12345678.25", 3e16: "30000000000000000"}
