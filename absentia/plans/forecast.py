@@ -59,15 +59,18 @@ def weekly_lists(reports: DataFrame, as_of: dt.datetime, weeks: int, recent_days
 def with_matches_around(rows: DataFrame, matches: DataFrame) -> DataFrame:
     """Add ``before``, the player's last match before ``day``, and ``next``, the first one from that day on.
 
-    ``matches`` holds ``player_key`` and ``match_date``.  Both sides pass once through each player's calendar.
+    ``matches`` holds ``player_key`` and ``match_date``, and maybe the number of ``matches`` on that date: then their sum
+    before ``day`` is added under that name.  Both sides pass once through each player's calendar.
     """
+    counts = [c for c in matches.columns if c == "matches"]
     calendar = rows.unionByName(matches.distinct().select(ep.PLAYER_KEY, F.col("match_date").alias("day"), F.col(
-        "match_date").alias("match")), allowMissingColumns=True)
+        "match_date").alias("match"), *counts), allowMissingColumns=True)
     player = Window.partitionBy(ep.PLAYER_KEY)
     is_match = F.col("match").isNotNull()
     seen = F.last("match", ignorenulls=True)
     until_now = (Window.unboundedPreceding, Window.currentRow)
     return calendar.withColumns({
+        **{c: F.coalesce(F.sum(c).over(player.orderBy("day", is_match).rowsBetween(*until_now)), F.lit(0)) for c in counts},
         "before": seen.over(player.orderBy("day", is_match).rowsBetween(*until_now)),
         "next": seen.over(player.orderBy(F.desc("day"), ~is_match).rowsBetween(*until_now)),
     }).where(~is_match).drop("match")

@@ -15,29 +15,36 @@ from absentia.operators.containment import contains_join
 from absentia.operators.survival import survival_curve
 from absentia.plans import common
 from absentia.plans.forecast import with_matches_around
+from absentia.sources.sinks import stage
 
 OUTCOME_COLUMNS = [*ep.EPISODE_COLUMNS, "last_match_date", "return_date", "days_out", "matches_while_listed", "matches_missed"]
 EPISODE_ID = [ep.PLAYER_KEY, ep.INJURY_KEY, "injury_group"]
 TEAM = ["competition", "player_team"]
 
 
-def missed_matches(absences: DataFrame, apps: DataFrame) -> DataFrame:
+def matches_of_players(apps: DataFrame) -> DataFrame:
+    """One row per player and match, with its ``dates`` in order; there are several only where rows disagree."""
+    return apps.groupBy(ep.PLAYER_KEY, "match_id").agg(F.sort_array(F.collect_set("match_date")).alias("dates"))
+
+
+def missed_matches(absences: DataFrame, apps: DataFrame, own: DataFrame) -> DataFrame:
     """``absences`` with ``matches_missed``: matches of the player's team during each in which the player didn't appear.
 
     ``absences`` has ``player_key, last_match_date, return_date``, one row each.  The team is that of the player's
     appearance on ``last_match_date``; of several, of the one with the largest ids.  Without a ``return_date`` all
-    later matches count.  Without a team the number is NULL.
+    later matches count.  Without a team the number is NULL.  ``own`` is :func:`matches_of_players` of ``apps``.
     """
-    latest = F.max_by(F.struct(*TEAM), F.struct("match_id", "player_id", *TEAM))
+    latest = F.max(F.struct("match_id", "player_id", *TEAM))
     teams = apps.groupBy(ep.PLAYER_KEY, F.col("match_date").alias("last_match_date")).agg(latest.alias("team"))
-    absences = absences.join(teams, [ep.PLAYER_KEY, "last_match_date"]).select(*absences.columns, "team.*")
+    absences = absences.join(teams, [ep.PLAYER_KEY, "last_match_date"]).select(*absences.columns, *[f"team.{c}" for c in TEAM])
     # One row per team and match day bounds the join by the calendar, however many rows a match has.
     days = apps.groupBy(*TEAM, "match_date").agg(F.collect_set("match_id").alias("matches"), F.max("match_date").alias("day"))
     until = F.coalesce("return_date", F.date_add(F.lit(apps.agg(F.max("match_date")).first()[0]), 1))
     during = contains_join(absences.withColumn("until", until), days, TEAM, ("last_match_date", "until"), ("match_date", "day"))
     absence = [ep.PLAYER_KEY, "last_match_date"]
+    # Not an anti join, which would leave out the dates: so the rows moved to group ``own`` serve here as well.
     missed = during.select(*absence, "return_date", F.explode("matches").alias("match_id")).distinct().join(
-        apps.select(ep.PLAYER_KEY, "match_id"), [ep.PLAYER_KEY, "match_id"], "left_anti")
+        own, [ep.PLAYER_KEY, "match_id"], "left").where("dates is null")
     counts = missed.groupBy(*absence, F.coalesce("return_date", F.lit("9999-12-31").cast("date")).alias("until")).agg(
         F.count(F.lit(1)).alias("n"))
     known = F.col("player_team").isNotNull() & F.col("competition").isNotNull()
@@ -46,34 +53,45 @@ def missed_matches(absences: DataFrame, apps: DataFrame) -> DataFrame:
         *absence, "return_date", F.when(known, F.coalesce("n", F.lit(0))).cast("long").alias("matches_missed"))
 
 
+def counted_again(episodes: DataFrame, own: DataFrame) -> DataFrame:
+    """Per episode, how often a match with several dates was counted again while the player was listed (``again``)."""
+    n = F.size("dates") - 1
+    again = own.where("match_id is not null and size(dates) > 1").select(ep.PLAYER_KEY, F.explode(F.arrays_zip(
+        F.slice("dates", 1, n).alias("earlier"), F.slice("dates", 2, n).alias("later"))).alias("d")).select(ep.PLAYER_KEY, "d.*")
+    return contains_join(episodes.select(*EPISODE_ID, "min_updated_date", "max_updated_date"), again, ep.PLAYER_KEY,
+                         ("min_updated_date", "max_updated_date"), ("earlier", "later"), strict=False).groupBy(
+        *EPISODE_ID).agg(F.count(F.lit(1)).alias("again"))
+
+
 def outcomes(episodes: DataFrame, apps: DataFrame) -> DataFrame:
     """Every row of ``episodes`` with its player's matches around it and the matches they missed.
 
     Adds ``last_match_date`` before the first report, ``return_date`` after the last one in any season, the days
     between, ``matches_while_listed`` from the first report to the last, and ``matches_missed``.  What doesn't exist
-    is NULL.  ``apps`` has one row or more per appearance.
+    is NULL.  ``apps`` has one row or more per appearance and is read several times, so it should be a stored table.
+
+    Matches while listed are the difference of two running counts, so a name that many players share costs no more
+    than its matches, however long its injuries are listed.
     """
-    played = apps.where("match_date is not null").select(
-        ep.PLAYER_KEY, "match_id", "player_id", "match_date", *TEAM).distinct()
-    dates = played.select(ep.PLAYER_KEY, "match_date")
-    around = with_matches_around(episodes.withColumn("day", F.col("min_updated_date")), dates).withColumn(
-        "last_match_date", F.col("before")).drop("before", "next")
+    played = apps.where("match_date is not null")
+    own = matches_of_players(played)
+    dates = own.select(ep.PLAYER_KEY, "match_id", F.explode("dates").alias("match_date")).groupBy(
+        ep.PLAYER_KEY, "match_date").agg(F.count("match_id").alias("matches"))
+    around = with_matches_around(episodes.withColumn("day", F.col("min_updated_date")), dates).withColumnsRenamed(
+        {"before": "last_match_date", "matches": "matches_before"}).drop("next")
     around = with_matches_around(around.withColumn("day", F.date_add("max_updated_date", 1)), dates).withColumn(
         "return_date", F.when(F.col("day").isNotNull(), F.col("next"))).drop("before", "next", "day")
-
-    own = played.select(ep.PLAYER_KEY, "match_id", "match_date", F.col("match_date").alias("day")).distinct()
-    listed = contains_join(episodes.select(*EPISODE_ID, "min_updated_date", "max_updated_date"), own, ep.PLAYER_KEY,
-                           ("min_updated_date", "max_updated_date"), ("match_date", "day"), strict=False)
-    listed = listed.groupBy(*EPISODE_ID).agg(F.count_distinct("match_id").alias("matches_while_listed"))
+    around = stage(around, around.schema)
 
     absence = [ep.PLAYER_KEY, "last_match_date", "return_date"]
-    missed = missed_matches(around.where("last_match_date is not null").select(*absence).distinct(), played)
+    missed = missed_matches(around.where("last_match_date is not null").select(*absence).distinct(), played, own)
     a, m = around.alias("a"), missed.alias("m")
     same = (F.col("a.player_key") == F.col("m.player_key")) & (F.col("a.last_match_date") == F.col("m.last_match_date"))
     found = a.join(m, same & F.col("a.return_date").eqNullSafe(F.col("m.return_date")), "left").select("a.*", "matches_missed")
-    return found.join(listed, EPISODE_ID, "left").withColumns({
+    return found.join(counted_again(around, own), EPISODE_ID, "left").withColumns({
         "days_out": F.datediff("return_date", "last_match_date"),
-        "matches_while_listed": F.coalesce("matches_while_listed", F.lit(0)).cast("long")})
+        "matches_while_listed": F.col("matches") - F.col("matches_before") - F.coalesce("again", F.lit(0)),
+    }).drop("matches", "matches_before", "again")
 
 
 def recovery_curves(found: DataFrame, last_day) -> DataFrame:
@@ -92,7 +110,10 @@ def recovery_curves(found: DataFrame, last_day) -> DataFrame:
 
 
 def _appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return common.merged_appearances(spark, tables_dir, ["player_id", "competition"])
+    """The few columns needed of all appearances, merged once and stored."""
+    apps = common.merged_appearances(spark, tables_dir, ["player_id", "competition"]).select(
+        ep.PLAYER_KEY, "match_id", "player_id", "match_date", *TEAM)
+    return stage(apps, apps.schema)
 
 
 def injury_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,6 +61,24 @@ def test_outcomes_by_hand(spark):
     assert curve == [("Knee", 21, 3, 1, pytest.approx(2 / 3)), ("Knee", 352, 2, 1, pytest.approx(1 / 3))]
 
 
+def test_statistics_are_merged_once_and_stored(spark, odd_dir):
+    assert not [f for f in injury_outcomes(spark, odd_dir).inputFiles() if "match_stats_raw" in f or "season_feed" in f]
+
+
+def test_a_match_whose_rows_disagree_on_its_date_counts_once(spark):
+    # Made up for the test: the name is shared by three players of match m, whose rows have three dates.
+    apps = spark.createDataFrame([("ann", "m", str(i), day(f"2023-03-0{i}"), "Cup", "Reds") for i in (1, 3, 5)] + [
+        ("ann", "n", "1", day("2023-03-03"), "Cup", "Reds"), ("ann", None, "1", day("2023-03-04"), "Cup", "Reds")],
+        "player_key string, match_id string, player_id string, match_date date, competition string, player_team string")
+    lists = [(1, "2023-03-01", "2023-03-05", 2), (2, "2023-03-02", "2023-03-04", 2), (3, "2023-03-04", "2023-03-06", 1),
+             (4, "2023-03-04", "2023-03-04", 0), (5, "2023-03-02", "2023-03-06", 2), (6, None, None, 0)]
+    episodes = spark.createDataFrame(
+        [("ann", "knee", n, "Ann", "Knee", day(a), day(b)) for n, a, b, _ in lists], "player_key string, injury_key string, "
+        "injury_group int, player string, injury string, min_updated_date date, max_updated_date date")
+    found = {r["injury_group"]: r["matches_while_listed"] for r in outcomes(episodes, apps).collect()}
+    assert found == {n: count for n, _, _, count in lists}
+
+
 def test_effects_are_the_likeliest_ones(spark):
     rng = np.random.default_rng(4)
     venue, x = rng.integers(0, 3, 900), rng.integers(0, 6, (900, 2)).astype(float)
