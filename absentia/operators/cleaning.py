@@ -40,7 +40,9 @@ def is_blank(c: Column) -> Column:
 def parse_typed(c: Column, dtype) -> Column:
     """Typed value of text ``c``; NULL when missing, blank or not valid for ``dtype``."""
     if isinstance(dtype, IntegerType):
-        return F.when(c.rlike(INT_PATTERN), c.try_cast("int"))
+        number = c.try_cast("int")
+        # Nearly all text is just what the number prints as; only the rest needs the far slower look at its pattern.
+        return F.when((number.cast("string") == c) | c.rlike(INT_PATTERN), number)
     if isinstance(dtype, DoubleType):
         return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
     if isinstance(dtype, DateType):

@@ -75,9 +75,9 @@ def swap_partitions(df: DataFrame, name: str, partition: str, values: list[str])
         spark.sql(f"ALTER TABLE {_quoted(name)} ADD COLUMNS ({columns})")
     with open_partitions(spark):
         df.write.partitionBy(partition).parquet(folder)
-    stored = spark.read.schema(df.schema).parquet(folder).select(
-        F.col(partition).cast("string").alias("value"), F.regexp_replace(
-            F.col("_metadata.file_path"), "/[^/]*$", "").alias("folder")).distinct()
+    files = spark.read.schema(df.schema).parquet(folder).select(
+        F.col(partition).cast("string").alias("value"), F.col("_metadata.file_path").alias("file")).distinct()
+    stored = files.select("value", F.regexp_replace("file", "/[^/]*$", "").alias("folder")).distinct()
     written = dict(tuple(r) for r in stored.collect())
     for value in values:
         where, part = f"PARTITION (`{partition}` = {_text(value)})", written.get(value)
